@@ -213,3 +213,100 @@ def subject_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum("_steps"), F.lit(0)).cast("long").alias("steps"),
         )
     )
+
+
+# --- SQL statements of the same results, for DuckDB over the same tables --------
+
+_NUM = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+CLEAN_SAMPLES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (recording_id, line_no) * FROM accel_samples),
+t AS (
+  SELECT recording_id, line_no,
+         regexp_replace(time_s, '^\\s+|\\s+$', '', 'g') AS t, regexp_replace(acc_x, '^\\s+|\\s+$', '', 'g') AS x,
+         regexp_replace(acc_y, '^\\s+|\\s+$', '', 'g') AS y, regexp_replace(acc_z, '^\\s+|\\s+$', '', 'g') AS z,
+         extra, regexp_replace(extra, '^\\s+|\\s+$', '', 'g') AS e
+  FROM d),
+c AS (
+  SELECT recording_id, line_no,
+         CASE WHEN regexp_full_match(t, '{_NUM}') THEN TRY_CAST(t AS DOUBLE) END AS time_s,
+         CASE WHEN regexp_full_match(x, '{_NUM}') THEN TRY_CAST(x AS DOUBLE) END AS acc_x,
+         CASE WHEN regexp_full_match(y, '{_NUM}') THEN TRY_CAST(y AS DOUBLE) END AS acc_y,
+         CASE WHEN regexp_full_match(z, '{_NUM}') THEN TRY_CAST(z AS DOUBLE) END AS acc_z,
+         extra IS NULL OR NOT (e = '' OR e IN ('NaN', 'nan', 'NA', 'N/A', 'n/a', 'null', 'NULL', 'None')) AS extra_ok
+  FROM t)
+SELECT recording_id, line_no, time_s, acc_x, acc_y, acc_z,
+       sqrt(acc_x * acc_x + acc_y * acc_y + acc_z * acc_z) AS magnitude
+FROM c WHERE time_s IS NOT NULL AND acc_x IS NOT NULL AND acc_y IS NOT NULL AND acc_z IS NOT NULL AND extra_ok
+"""
+
+RECORDING_INGEST_SQL = CLEAN_SAMPLES_SQL
+
+SAMPLING_RATE_SQL = f"""
+WITH s AS (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY line_no) AS rn,
+                  row_number() OVER (PARTITION BY recording_id ORDER BY line_no DESC) AS rl
+           FROM ({CLEAN_SAMPLES_SQL}))
+SELECT recording_id, count(*) AS n_samples,
+       max(time_s) FILTER (WHERE rn = 1) AS first_time_s,
+       max(time_s) FILTER (WHERE rl = 1) AS last_time_s,
+       CASE WHEN max(time_s) FILTER (WHERE rn = 2) - max(time_s) FILTER (WHERE rn = 1) > 0
+            THEN round(1.0 / (max(time_s) FILTER (WHERE rn = 2) - max(time_s) FILTER (WHERE rn = 1)), 6)
+       END AS fs
+FROM s GROUP BY recording_id
+"""
+
+LABEL_SAMPLES_SQL = f"""
+WITH s AS ({CLEAN_SAMPLES_SQL}),
+i AS (SELECT DISTINCT ON (interval_id) * FROM activity_intervals)
+SELECT s.recording_id, s.line_no, s.time_s,
+       coalesce(arg_max(i.label, (i.priority, i.interval_id)), 'unknown') AS activity
+FROM s LEFT JOIN i ON i.recording_id = s.recording_id AND i.start_s <= s.time_s
+                   AND (i.end_s IS NULL OR (s.time_s < i.end_s AND i.end_s > i.start_s))
+GROUP BY s.recording_id, s.line_no, s.time_s
+"""
+
+ACTIVITY_COUNTS_SQL = f"""
+SELECT recording_id, activity, count(*) AS samples FROM ({LABEL_SAMPLES_SQL})
+WHERE activity <> 'unknown' GROUP BY recording_id, activity
+"""
+
+RECORDING_QUALITY_SQL = f"""
+WITH r AS (SELECT recording_id, count(*) AS raw_rows, count(DISTINCT line_no) AS distinct_lines
+           FROM accel_samples GROUP BY recording_id),
+s AS ({CLEAN_SAMPLES_SQL}),
+f AS ({SAMPLING_RATE_SQL}),
+g AS (SELECT recording_id, time_s, lead(time_s) OVER (PARTITION BY recording_id ORDER BY line_no) AS nt
+      FROM s),
+gc AS (SELECT g.recording_id, count(*) FILTER (WHERE g.nt - g.time_s > 1.5 / f.fs) AS gaps
+       FROM g JOIN f USING (recording_id) GROUP BY g.recording_id)
+SELECT r.recording_id, raw_rows, distinct_lines, raw_rows - distinct_lines AS repeated_rows,
+       coalesce(f.n_samples, 0) AS clean_lines, distinct_lines - coalesce(f.n_samples, 0) AS rejected_lines,
+       CASE WHEN f.fs IS NOT NULL THEN coalesce(gc.gaps, 0) END AS gaps
+FROM r LEFT JOIN f USING (recording_id) LEFT JOIN gc USING (recording_id)
+"""
+
+RATE_CHECK_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (recording_id) recording_id, nominal_hz FROM recordings),
+f AS ({SAMPLING_RATE_SQL})
+SELECT r.recording_id, r.nominal_hz, f.fs,
+       CASE WHEN f.fs IS NOT NULL AND r.nominal_hz IS NOT NULL
+            THEN abs(f.fs - r.nominal_hz) > 0.05 * r.nominal_hz END AS mismatch
+FROM r LEFT JOIN f USING (recording_id)
+"""
+
+WINDOW_LABELS_SQL = f"""
+WITH f AS ({SAMPLING_RATE_SQL}),
+l AS (SELECT l.*, f.fs FROM ({LABEL_SAMPLES_SQL}) l JOIN f USING (recording_id)
+      WHERE l.activity <> 'unknown' AND f.fs IS NOT NULL AND f.fs > 4),
+p AS (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY line_no) - 1 AS pos,
+             count(*) OVER (PARTITION BY recording_id) AS n,
+             CAST(floor(fs) AS BIGINT) AS w, CAST(floor(fs) AS BIGINT) // 2 AS step FROM l),
+w AS (SELECT DISTINCT recording_id, n, w, step FROM p WHERE step >= 1 AND n - w > 0),
+ws AS (SELECT recording_id, w, unnest(range(0, n - w, step)) AS window_start FROM w),
+c AS (SELECT ws.recording_id, ws.window_start, p.activity, count(*) AS k
+      FROM ws JOIN p ON p.recording_id = ws.recording_id
+                     AND p.pos BETWEEN ws.window_start AND ws.window_start + ws.w - 1
+      GROUP BY ALL)
+SELECT recording_id, window_start, first(activity ORDER BY k DESC, activity) AS label
+FROM c GROUP BY recording_id, window_start
+"""
