@@ -66,6 +66,25 @@ def sampling_rates(samples: DataFrame) -> DataFrame:
     )
 
 
+def sampling_rates_indexed(indexed: DataFrame) -> DataFrame:
+    """:func:`sampling_rates` for samples that already carry their dense ``idx``:
+    one aggregation, no join."""
+    agg = indexed.groupBy("recording_id").agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.max_by("time_s", "idx").alias("last_time_s"),
+        F.max(F.when(F.col("idx") == 0, F.col("time_s"))).alias("first_time_s"),
+        F.max(F.when(F.col("idx") == 1, F.col("time_s"))).alias("_t1"),
+    )
+    step = F.col("_t1") - F.col("first_time_s")
+    return agg.select(
+        "recording_id",
+        "n_samples",
+        "first_time_s",
+        "last_time_s",
+        F.when(step > 0, F.round(F.lit(1.0) / step, 6)).alias("fs"),
+    )
+
+
 # --- low-pass filter ---------------------------------------------------------------
 
 
@@ -83,11 +102,20 @@ def _halo_rows(fs: pd.Series) -> pd.Series:
     ).astype("Int64")
 
 
+CARRIED = ["recording_id", "line_no", "idx", "time_s", "acc_x", "acc_y", "acc_z", "magnitude"]
+
 FILTERED_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.LongType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("idx", T.LongType()),
+        T.StructField("time_s", T.DoubleType()),
+        T.StructField("acc_x", T.DoubleType()),
+        T.StructField("acc_y", T.DoubleType()),
+        T.StructField("acc_z", T.DoubleType()),
+        T.StructField("magnitude", T.DoubleType()),
+        T.StructField("fs", T.DoubleType()),
+        T.StructField("n_samples", T.LongType()),
         T.StructField("filtered", T.DoubleType()),
     ]
 )
@@ -104,14 +132,9 @@ def _filter_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     idx = pdf["idx"].to_numpy()
     y = filtfilt_block(pdf["magnitude"].to_numpy(dtype="float64"), h, idx[0] == 0, idx[-1] == n - 1, pad)
     home = (idx // size) == chunk
-    return pd.DataFrame(
-        {
-            "recording_id": pdf["recording_id"].to_numpy()[home],
-            "line_no": pdf["line_no"].to_numpy()[home],
-            "idx": idx[home],
-            "filtered": y[home],
-        }
-    )
+    out = pdf.loc[home, [*CARRIED, "fs", "n_samples"]].copy()
+    out["filtered"] = y[home]
+    return out
 
 
 def with_halo_chunks(rows: DataFrame, halo_col: str, n_col: str, chunk_rows: int) -> DataFrame:
@@ -136,7 +159,8 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
 
     ``samples`` are clean samples with ``idx``; ``rates`` comes from
     :func:`sampling_rates`.  Recordings of 15 samples or fewer pass unchanged;
-    recordings without a rate above 4 Hz get NULL.
+    recordings without a rate above 4 Hz get NULL.  The sample columns travel
+    through the chunk groups, so no join back to the samples is needed.
     """
     pad = PAD_FACTOR * (FILTER_ORDER + 1)
     params = rates.select("recording_id", "n_samples", "fs").withColumn("_halo", _halo_rows("fs"))
@@ -147,12 +171,11 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
     )
     long_rows = rows.where(ok_rate & (F.col("n_samples") > pad))
     chunked = with_halo_chunks(long_rows, "_halo", "n_samples", chunk_rows).select(
-        "recording_id", "line_no", "idx", "magnitude", "fs", "n_samples", "chunk", "chunk_rows"
+        *CARRIED, "fs", "n_samples", "chunk", "chunk_rows"
     )
     filtered = chunked.groupBy("recording_id", "chunk").applyInPandas(_filter_chunk, FILTERED_SCHEMA)
-    joined = long_rows.join(filtered.drop("idx"), ["recording_id", "line_no"])
-    cols = [c for c in samples.columns] + ["fs", "n_samples", "filtered"]
-    return passthrough.select(*cols).unionByName(joined.select(*cols))
+    cols = [*CARRIED, "fs", "n_samples", "filtered"]
+    return passthrough.select(*cols).unionByName(filtered.select(*cols))
 
 
 # --- step peaks ---------------------------------------------------------------------
@@ -162,6 +185,8 @@ CANDIDATE_SCHEMA = T.StructType(
         T.StructField("recording_id", T.LongType()),
         T.StructField("chunk", T.LongType()),
         T.StructField("idx", T.LongType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("time_s", T.DoubleType()),
         T.StructField("height", T.DoubleType()),
         T.StructField("is_start", T.BooleanType()),
     ]
@@ -184,7 +209,10 @@ def _candidates_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     inner = np.arange(1, len(starts) - 1)
     is_peak = (vals[1:-1] > vals[:-2]) & (vals[1:-1] > vals[2:]) & (vals[1:-1] >= mean)
     picked = inner[is_peak]
-    cand_pos = idx[(starts[picked] + ends[picked]) // 2].astype("int64")
+    at = (starts[picked] + ends[picked]) // 2
+    cand_pos = idx[at].astype("int64")
+    cand_line = pdf["line_no"].to_numpy()[at].astype("int64")
+    cand_time = pdf["time_s"].to_numpy(dtype="float64")[at]
     cand_h = vals[picked].astype("float64")
     prev_gap = np.r_[np.iinfo("int64").max, np.diff(cand_pos)] if len(cand_pos) else cand_pos
     is_start = prev_gap >= dist
@@ -195,6 +223,8 @@ def _candidates_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
             "recording_id": np.full(int(home.sum()), rec, dtype="int64"),
             "chunk": np.full(int(home.sum()), chunk, dtype="int64"),
             "idx": cand_pos[home],
+            "line_no": cand_line[home],
+            "time_s": cand_time[home],
             "height": cand_h[home],
             "is_start": is_start[home],
         }
@@ -204,31 +234,40 @@ def _candidates_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
 PEAK_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.LongType()),
+        T.StructField("line_no", T.LongType()),
         T.StructField("idx", T.LongType()),
+        T.StructField("time_s", T.DoubleType()),
         T.StructField("height", T.DoubleType()),
     ]
 )
 
 
-def _thin_cluster(pdf: pd.DataFrame) -> pd.DataFrame:
+def _thin_clusters(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Greedy thinning of every cluster in the group (clusters never interact)."""
+    keep = np.zeros(len(pdf), dtype=bool)
+    pdf = pdf.reset_index(drop=True)
+    for _, cluster in pdf.groupby("cluster", sort=False):
+        keep[_thin_positions(cluster)] = True
+    return pdf.loc[keep, ["recording_id", "line_no", "idx", "time_s", "height"]]
+
+
+def _thin_positions(pdf: pd.DataFrame) -> list[int]:
+    """Row labels of the peaks kept in one cluster."""
     dist = int(pdf["distance"].iat[0])
+    if len(pdf) == 1:
+        return [pdf.index[0]]
     order = pdf.sort_values(["height", "idx"], ascending=[False, False])
     kept: list[int] = []  # sorted positions of kept peaks
-    out_idx: list[int] = []
-    out_h: list[float] = []
-    for i, h in zip(order["idx"].to_numpy(), order["height"].to_numpy()):
+    labels: list[int] = []
+    for label, i in zip(order.index, order["idx"].to_numpy()):
         i = int(i)
         at = bisect.bisect_left(kept, i)
         near_left = at > 0 and i - kept[at - 1] < dist
         near_right = at < len(kept) and kept[at] - i < dist
         if not (near_left or near_right):
             kept.insert(at, i)
-            out_idx.append(i)
-            out_h.append(float(h))
-    rec = pdf["recording_id"].iat[0]
-    return pd.DataFrame(
-        {"recording_id": np.full(len(out_idx), rec, dtype="int64"), "idx": out_idx, "height": out_h}
-    )
+            labels.append(label)
+    return labels
 
 
 def peak_distance(fs_col: str = "fs"):
@@ -252,7 +291,7 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     ).withColumn("distance", peak_distance()).withColumn(
         "_halo", F.col("distance") + F.lit(PLATEAU_MARGIN + 1)
     )
-    rows = filtered.select("recording_id", "idx", "filtered").join(
+    rows = filtered.select("recording_id", "idx", "line_no", "time_s", "filtered").join(
         stats.select("recording_id", "mean_filtered", "n_series", "distance", "_halo"), "recording_id"
     )
     chunked = with_halo_chunks(rows, "_halo", "n_series", chunk_rows).drop("_halo")
@@ -275,12 +314,12 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
         .join(carried, ["recording_id", "chunk"])
         .withColumn("cluster", F.coalesce(F.col("_local"), F.col("_carried")))
         .join(stats.select("recording_id", "distance"), "recording_id")
-        .select("recording_id", "cluster", "idx", "height", "distance")
+        .withColumn("_group", F.floor(F.col("cluster") / F.lit(chunk_rows)).cast("long"))
+        .select("recording_id", "_group", "cluster", "idx", "line_no", "time_s", "height", "distance")
     )
-    kept = clustered.groupBy("recording_id", "cluster").applyInPandas(_thin_cluster, PEAK_SCHEMA)
-    return kept.join(
-        filtered.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"]
-    ).select("recording_id", "line_no", "idx", "time_s", "height")
+    # all clusters that start in one chunk are thinned by one call
+    kept = clustered.groupBy("recording_id", "_group").applyInPandas(_thin_clusters, PEAK_SCHEMA)
+    return kept.select("recording_id", "line_no", "idx", "time_s", "height")
 
 
 # --- gait metrics ---------------------------------------------------------------------

@@ -38,9 +38,8 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    clean = src.clean_samples(_raw(spark, data_dir))
-    rates = sig.sampling_rates(clean)
-    indexed = sig.indexed_samples(clean)
+    indexed = sig.indexed_samples(src.clean_samples(_raw(spark, data_dir)))
+    rates = sig.sampling_rates_indexed(indexed)
     return Prepared(indexed, rates, sig.lowpass(indexed, rates))
 
 
@@ -161,7 +160,7 @@ def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("line_no").alias("distinct_lines")
     )
     clean = sig.indexed_samples(src.clean_samples(raw))
-    rates = sig.sampling_rates(clean)
+    rates = sig.sampling_rates_indexed(clean)
     nxt = clean.select(
         "recording_id", (F.col("idx") - 1).alias("idx"), F.col("time_s").alias("_next_t")
     )

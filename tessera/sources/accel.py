@@ -39,8 +39,13 @@ def extra_missing(cell: Column) -> Column:
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (recording_id, line_no); repeated lines are copies."""
-    return raw.dropDuplicates(["recording_id", "line_no"])
+    """One row per (recording_id, line_no).
+
+    Rows that share the key are whole copies, so a distinct over all columns
+    gives the same rows; it plans a hash aggregate with map-side partial
+    de-duplication, where a key-only de-duplication of string columns would sort.
+    """
+    return raw.select("recording_id", "line_no", *AXES, "extra").distinct()
 
 
 def classify(raw: DataFrame) -> DataFrame:

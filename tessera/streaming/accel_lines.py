@@ -60,9 +60,9 @@ METRICS_SCHEMA = T.StructType(
 
 def gait_from_lines(raw: DataFrame) -> DataFrame:
     """Gait metrics of every recording in ``raw`` (raw lines)."""
-    clean = src.clean_samples(raw)
-    rates = sig.sampling_rates(clean)
-    filtered = sig.lowpass(sig.indexed_samples(clean), rates)
+    indexed = sig.indexed_samples(src.clean_samples(raw))
+    rates = sig.sampling_rates_indexed(indexed)
+    filtered = sig.lowpass(indexed, rates)
     peaks = sig.step_peaks_of(filtered.where(F.col("filtered").isNotNull()))
     return sig.gait_metrics_of(rates, peaks)
 
