@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
-from tessera.session import fresh_dir, read_table
+from tessera.session import checkpointed, fresh_dir, read_table
 from tessera.sources import accel as src
 
 GAP_FACTOR = 1.5
@@ -67,9 +67,9 @@ def recording_ingest(spark: SparkSession, data_dir: str, output: str | None = No
     ``output`` (or a fresh folder) and returns the clean samples as written.
     """
     base = output or fresh_dir(spark, "recording_ingest")
-    raw = _raw(spark, data_dir)
-    src.rejected_lines(raw).write.mode("overwrite").parquet(f"{base}/rejected")
-    clean = src.clean_samples(raw)
+    classified = checkpointed(src.classify(_raw(spark, data_dir)))
+    src.rejected_of(classified).write.mode("overwrite").parquet(f"{base}/rejected")
+    clean = src.clean_of(classified)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     (
         clean.repartitionByRange(n, "recording_id", "line_no")
@@ -139,8 +139,6 @@ def stratified_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_recognition(spark: SparkSession, data_dir: str, num_trees: int = 100) -> DataFrame:
     """Forest classifier of activity on labelled windows; per-class report on held-out windows."""
-    from tessera.session import checkpointed
-
     split = checkpointed(act.split_windows(_windows(spark, data_dir)))
     scored = act.forest_classify(split, num_trees=num_trees)
     return act.classification_report_of(scored)

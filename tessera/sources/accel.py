@@ -23,8 +23,12 @@ AXES = ["time_s", "acc_x", "acc_y", "acc_z"]
 SAMPLE_COLUMNS = ["recording_id", "line_no", "time_s", "acc_x", "acc_y", "acc_z", "magnitude"]
 
 
+# White space trimmed from cells: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def _trimmed(cell: Column) -> Column:
-    return F.regexp_replace(cell, r"^\s+|\s+$", "")
+    return F.btrim(cell, F.lit(WHITE_SPACE))
 
 
 def parse_number(cell: Column) -> Column:
@@ -68,7 +72,12 @@ def classify(raw: DataFrame) -> DataFrame:
 
 def clean_samples(raw: DataFrame) -> DataFrame:
     """Clean typed samples with the acceleration magnitude."""
-    c = classify(raw).where(F.col("reason").isNull())
+    return clean_of(classify(raw))
+
+
+def clean_of(classified: DataFrame) -> DataFrame:
+    """Clean samples from the output of :func:`classify`."""
+    c = classified.where(F.col("reason").isNull())
     x, y, z = F.col("_acc_x"), F.col("_acc_y"), F.col("_acc_z")
     return c.select(
         "recording_id",
@@ -83,6 +92,11 @@ def clean_samples(raw: DataFrame) -> DataFrame:
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """Rejected distinct lines with recording, line number, cells and reason."""
-    return classify(raw).where(F.col("reason").isNotNull()).select(
+    return rejected_of(classify(raw))
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """Rejected lines from the output of :func:`classify`."""
+    return classified.where(F.col("reason").isNotNull()).select(
         "recording_id", "line_no", *AXES, "extra", "reason"
     )
