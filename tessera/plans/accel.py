@@ -1,7 +1,7 @@
 """Jobs over raw accelerometer lines (``accel_samples``), recording registrations
 (``recordings``) and activity annotations (``activity_intervals``).
 
-The pipeline follows the original gait analysis for every recording at once:
+The pipeline runs a gait analysis for every recording at once:
 clean the lines, take the sampling rate from the first two samples, low-pass
 filter the acceleration magnitude, find step peaks, derive cadence and step
 length, label samples with annotated activities, build one-second windows and

@@ -1,4 +1,4 @@
-"""Hand-worked load-shifting cases, the noise-free reference day and merge rules."""
+"""Hand-worked load-shifting cases, a noise-free synthetic day and merge rules."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ def test_optimal_matches_exhaustive_search(spark):
         assert rep.optimal_cost == pytest.approx(best)
 
 
-def test_noise_free_reference_day(spark):
+def test_noise_free_day(spark):
     meters = spark.createDataFrame([(1,)], "meter_id long")
     grid = ops.hour_grid(meters, "2024-01-01", "2024-01-01")
     prof = ops.synthetic_profile(grid, std=0.0).select(
