@@ -132,8 +132,16 @@ def sequences(df: DataFrame, key: str, items_col: str) -> DataFrame:
         "aggregate(sequence(CAST(0 AS BIGINT), _len), CAST(0 AS BIGINT), "
         f"(acc, e) -> IF(e < _len, acc + {power(d, 'e')}, acc))"
     )
-    rows = rows.withColumn("_digits", F.expr(digits)).withColumn("_offset", F.expr(before))
-    w = Window.partitionBy(key, "_len").orderBy(F.sort_array("_digits"), F.col("_digits"))
+    # Within one length, ordering by (sorted digits, digits) equals ordering by the two
+    # base-d numbers they spell; both are below d^L, the number of sequences.
+    as_number = "aggregate({0}, CAST(0 AS BIGINT), (acc, x) -> acc * {1} + x)"
+    rows = (
+        rows.withColumn("_digits", F.expr(digits))
+        .withColumn("_offset", F.expr(before))
+        .withColumn("_sorted_key", F.expr(as_number.format("array_sort(_digits)", d)))
+        .withColumn("_key", F.expr(as_number.format("_digits", d)))
+    )
+    w = Window.partitionBy(key, "_len").orderBy("_sorted_key", "_key")
     return rows.select(
         F.col(key),
         (F.col("_offset") + F.row_number().over(w)).cast("long").alias("seq_no"),
