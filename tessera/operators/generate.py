@@ -1,0 +1,60 @@
+"""Seeded table generators for load tests and examples.
+
+Values are drawn from a hash of (seed, row id, column), so the same seed gives
+the same table whatever the partitioning, and generation is spread over
+``spark.range`` partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tessera.functions.draws import normal, uniform
+
+# Average bytes of one CSV row of five values 1..100 with separators and a line break.
+BYTES_PER_FIVE_COLUMN_ROW = 15.6
+
+
+def random_int_table(
+    spark: SparkSession,
+    n_rows: int | None = None,
+    target_bytes: int | None = None,
+    n_cols: int = 5,
+    low: int = 1,
+    high: int = 100,
+    seed: int = 0,
+) -> DataFrame:
+    """``column_0 .. column_{n-1}`` uniform on [low, high], ``n_rows`` rows or about
+    ``target_bytes`` of CSV text."""
+    if n_rows is None:
+        if target_bytes is None:
+            raise ValueError("give n_rows or target_bytes")
+        per_row = BYTES_PER_FIVE_COLUMN_ROW * n_cols / 5
+        n_rows = int(target_bytes / per_row)
+    ids = spark.range(n_rows)
+    span = high - low + 1
+    cols = [
+        (F.lit(low) + F.floor(uniform(seed, c, F.col("id")) * span)).cast("int").alias(f"column_{c}")
+        for c in range(n_cols)
+    ]
+    return ids.select(*cols)
+
+
+def readings_table(
+    spark: SparkSession,
+    n_customers: int = 100,
+    n_readings: int = 1000,
+    n_products: int = 5,
+    seed: int = 0,
+) -> DataFrame:
+    """Synthetic consumption readings: ``n_readings`` per customer, a uniform product,
+    consumption ~ Normal(100 + 10 * product + 0.5 * customer, 20)."""
+    rows = spark.range(n_customers * n_readings).select(
+        F.col("id").alias("reading_id"),
+        (F.floor(F.col("id") / n_readings) + 1).cast("long").alias("customer_id"),
+    )
+    product = (F.lit(1) + F.floor(uniform(seed, 7, F.col("reading_id")) * n_products)).cast("long")
+    rows = rows.withColumn("product_id", product)
+    mean = F.lit(100.0) + 10 * F.col("product_id") + 0.5 * F.col("customer_id")
+    return rows.withColumn("energy_consumption", mean + normal(seed, F.col("reading_id"), std=20.0))
