@@ -108,3 +108,25 @@ def test_merge_prefers_latest_then_loaded_then_larger(spark):
     out = ops.merged_hours(df).collect()
     assert len(out) == 1
     assert (out[0].load_kw, out[0].price, out[0].reports) == (7.0, None, 5)
+
+
+def test_store_merge_is_idempotent_and_keeps_latest(spark, tmp_path):
+    from tessera.sources.meter_store import merge_reports
+
+    ts = dt.datetime(2024, 1, 1, 5)
+    first = spark.createDataFrame(
+        [(1, ts, 5.0, 0.1, dt.datetime(2024, 1, 1, 6, tzinfo=dt.timezone.utc)),
+         (2, ts, 3.0, 0.1, dt.datetime(2024, 1, 1, 6, tzinfo=dt.timezone.utc))],
+        "meter_id long, ts timestamp_ntz, load_kw double, price double, received_at timestamp",
+    )
+    store = str(tmp_path / "store")
+    once = sorted(merge_reports(spark, first, store, "b1").collect())
+    twice = sorted(merge_reports(spark, first, store, "b1").collect())
+    assert once == twice
+    late = spark.createDataFrame(
+        [(1, ts, 9.0, 0.2, dt.datetime(2024, 1, 4, 6, tzinfo=dt.timezone.utc))],
+        "meter_id long, ts timestamp_ntz, load_kw double, price double, received_at timestamp",
+    )
+    now = {r.meter_id: r for r in merge_reports(spark, late, store, "b2").collect()}
+    assert (now[1].load_kw, now[1].reports) == (9.0, 2)
+    assert (now[2].load_kw, now[2].reports) == (3.0, 1)

@@ -101,3 +101,19 @@ def test_csv_round_trip_with_bom_and_quotes(spark):
     assert heads and all(h == b"\xef\xbb\xbf" for h in heads)
     back = read_csv(spark, path, schema)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_ingest_appends_per_run_and_restarts_once(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [("a.csv", 1, "column_0,column_1,column_2,column_3,column_4"), ("a.csv", 2, "1,2,3,4,5"),
+         ("a.csv", 3, "6,7,8,9,10"), ("b.csv", 1, "h"), ("b.csv", 2, "NA,1,1,1,1")],
+        "file_name string, line_no long, line string",
+    )
+    table, rejected = str(tmp_path / "t"), str(tmp_path / "r")
+    icsv.ingest_lines(spark, lines, table, rejected, "run1")
+    icsv.ingest_lines(spark, lines, table, rejected, "run1")  # the same run restarted
+    assert spark.read.parquet(table).count() == 2
+    icsv.ingest_lines(spark, lines, table, rejected, "run2")  # a second ingest appends
+    assert spark.read.parquet(table).count() == 4
+    reasons = [r.reason for r in spark.read.parquet(rejected).where("run = 'run2'").collect()]
+    assert reasons == ["missing value"]
