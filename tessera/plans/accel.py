@@ -307,3 +307,28 @@ c AS (SELECT ws.recording_id, ws.window_start, p.activity, count(*) AS k
 SELECT recording_id, window_start, first(activity ORDER BY k DESC, activity) AS label
 FROM c GROUP BY recording_id, window_start
 """
+
+
+def cadence_by_activity_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject, UTC start day and activity: recordings with step peaks in that
+    activity, total peaks, and the pooled cadence sum(peaks - 1) / sum(duration) over
+    recordings whose peaks span a positive time; follows a subject's pace over time."""
+    prep = prepare(spark, data_dir)
+    labels = _labels(spark, data_dir, prep.samples.select("recording_id", "line_no", "time_s"))
+    per = act.cadence_by_label(_peaks(prep), labels)
+    regs = read_table(spark, data_dir, "recordings").dropDuplicates(["recording_id"]).select(
+        "recording_id", "subject_code", utc_date(F.col("started_at")).alias("day")
+    )
+    spans = F.col("duration_s") > 0
+    steps = F.sum(F.when(spans, F.col("n_peaks") - 1))
+    seconds = F.sum(F.when(spans, F.col("duration_s")))
+    return (
+        per.join(regs, "recording_id")
+        .groupBy("subject_code", "day", "activity")
+        .agg(
+            F.count(F.lit(1)).alias("recordings"),
+            F.sum("n_peaks").alias("n_peaks"),
+            F.try_divide(steps, seconds).alias("cadence_hz"),
+        )
+        .withColumn("cadence_spm", F.col("cadence_hz") * 60)
+    )

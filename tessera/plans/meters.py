@@ -7,7 +7,7 @@ hour (see :func:`tessera.operators.meters.merged_hours`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import meters as ops
@@ -246,3 +246,48 @@ SELECT meter_id, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS days, avg(load_k
        stddev_samp(load_kw) AS std_load, min(load_kw) AS min_load, max(load_kw) AS max_load
 FROM ({MERGED_HOURS_SQL}) WHERE load_kw IS NOT NULL GROUP BY ALL
 """
+
+
+def meter_shift_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and month: shiftable days, original cost, optimal saving as a share of
+    it, and the share of load drawn in each day's dearest hours (days with more than
+    one price); meters with a high peak share and low saving are capacity-bound."""
+    days = ops.shiftable_days(_hours(spark, data_dir))
+    report = ops.shift_report(_hours(spark, data_dir))
+    day = Window.partitionBy(*ops.DAY_KEY)
+    dear = days.withColumn("_max", F.max("price").over(day)).withColumn(
+        "_min", F.min("price").over(day)
+    ).withColumn(
+        "_peak_load",
+        F.when(
+            (F.col("price") == F.col("_max")) & (F.col("_max") > F.col("_min")), F.col("load_kw")
+        ).otherwise(0.0),
+    )
+    month = F.trunc("day", "month").alias("month")
+    peak = dear.groupBy("meter_id", month).agg(
+        F.try_divide(F.sum("_peak_load"), F.sum("load_kw")).alias("peak_load_share")
+    )
+    costs = report.groupBy("meter_id", month).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("original_cost").alias("original_cost"),
+        F.try_divide(F.sum("original_cost") - F.sum("optimal_cost"), F.sum("original_cost")).alias(
+            "optimal_saving_share"
+        ),
+    )
+    return costs.join(peak, ["meter_id", "month"])
+
+
+METER_SHIFT_POTENTIAL_SQL = _SHIFT_BASE_SQL + """,
+r AS (SELECT meter_id, day, sum(load_kw * price) AS original_cost FROM ok GROUP BY ALL),
+o AS (SELECT meter_id, day, sum(price * t) AS optimal_cost FROM tt GROUP BY ALL),
+pk AS (SELECT meter_id, CAST(date_trunc('month', day) AS DATE) AS month,
+              sum(CASE WHEN pk AND NOT off THEN load_kw ELSE 0 END) / nullif(sum(load_kw), 0) AS peak_load_share
+       FROM w GROUP BY ALL)
+SELECT r.meter_id, CAST(date_trunc('month', r.day) AS DATE) AS month, count(*) AS days,
+       sum(original_cost) AS original_cost,
+       (sum(original_cost) - sum(optimal_cost)) / nullif(sum(original_cost), 0) AS optimal_saving_share,
+       any_value(pk.peak_load_share) AS peak_load_share
+FROM r JOIN o USING (meter_id, day)
+JOIN pk ON pk.meter_id = r.meter_id AND pk.month = CAST(date_trunc('month', r.day) AS DATE)
+GROUP BY r.meter_id, CAST(date_trunc('month', r.day) AS DATE)
+"""
