@@ -230,11 +230,12 @@ FROM r GROUP BY meter_id, month
 
 def meter_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and hour of day: days with a merged load, and the mean, sample
-    deviation, minimum and maximum of that load; shows which hours a shift can move."""
+    deviation, minimum and maximum of that load; shows which hours a shift can move.
+    The mean is summed in decimal so it does not depend on the order of rows."""
     hours = _hours(spark, data_dir).where(F.col("load_kw").isNotNull())
     return hours.groupBy("meter_id", F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("days"),
-        F.avg("load_kw").alias("mean_load"),
+        F.avg(F.col("load_kw").try_cast("decimal(38,12)")).cast("double").alias("mean_load"),
         F.stddev_samp("load_kw").alias("std_load"),
         F.min("load_kw").alias("min_load"),
         F.max("load_kw").alias("max_load"),
@@ -242,7 +243,8 @@ def meter_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 METER_HOUR_PROFILE_SQL = f"""
-SELECT meter_id, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS days, avg(load_kw) AS mean_load,
+SELECT meter_id, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS days,
+       CAST(avg(CAST(load_kw AS DECIMAL(38, 12))) AS DOUBLE) AS mean_load,
        stddev_samp(load_kw) AS std_load, min(load_kw) AS min_load, max(load_kw) AS max_load
 FROM ({MERGED_HOURS_SQL}) WHERE load_kw IS NOT NULL GROUP BY ALL
 """
