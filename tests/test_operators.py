@@ -14,6 +14,7 @@ from tessera.sources.csv_files import read_delimited
 
 
 def test_rename_drop_coerce(spark):
+    # dirty accelerometer-like cells made up for the test
     df = spark.createDataFrame(
         [("0.0", "1e3", " 2 ", "x", "keep"), ("abc", "1,5", "1.5d", "4", "k2"), ("NaN", "1", "2", "3", None)],
         "a string, b string, c string, d string, e string",

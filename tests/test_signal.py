@@ -42,6 +42,7 @@ def _recording(spark, rid, values, fs, t0=0.0):
 
 
 def _walk(n, fs, seed):
+    """A made-up walking signal: gravity plus a 1.8 Hz step oscillation and noise."""
     rng = np.random.default_rng(seed)
     t = np.arange(n) / fs
     return 9.81 + 3 * np.sin(2 * np.pi * 1.8 * t) + rng.normal(0, 0.3, n)

@@ -41,6 +41,7 @@ def test_exact_split_sizes_and_determinism(spark):
         assert abs(t - 0.3 * n) <= 1
 
 
+# CSV lines made up for the test, malformed ones included on purpose.
 LINES = [
     ("f.csv", 1, "column_0,column_1,column_2,column_3,column_4\r", None),
     ("f.csv", 2, "1,2,3,4,5\r", "valid"),
