@@ -9,9 +9,10 @@ with a halo of neighbouring samples long enough that its results equal those
 of the whole series:
 
 * filtering uses a halo as long as the filter's truncated impulse response;
-* peak candidates need their neighbouring runs and any candidate within the
-  minimum peak distance, so the halo covers that distance plus a margin for
-  flat runs;
+* peak candidates need only one neighbouring sample per side: runs strictly
+  inside a chunk are tested there, and runs touching a chunk end are joined
+  with their continuations in the neighbouring chunks on a small table of run
+  pieces before they are tested;
 * peak thinning is greedy and cannot be cut at arbitrary points, but two
   candidates at least the minimum distance apart never interact, so the
   candidates are grouped into clusters at such gaps and each cluster is thinned
@@ -31,9 +32,9 @@ from pyspark.sql import types as T
 
 from tessera.functions.filters import PAD_FACTOR, butter_lowpass, filtfilt_block, impulse_response
 from tessera.operators.ordering import dense_index_within
+from tessera.session import checkpointed
 
 CHUNK_ROWS = 1 << 15
-PLATEAU_MARGIN = 256
 FILTER_ORDER = 4
 CUTOFF_HZ = 2.0
 
@@ -180,55 +181,85 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
 
 # --- step peaks ---------------------------------------------------------------------
 
-CANDIDATE_SCHEMA = T.StructType(
+PIECE_SCHEMA = T.StructType(
     [
         T.StructField("recording_id", T.LongType()),
-        T.StructField("chunk", T.LongType()),
-        T.StructField("idx", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("start", T.LongType()),
+        T.StructField("end", T.LongType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("left_value", T.DoubleType()),
+        T.StructField("right_value", T.DoubleType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("time_s", T.DoubleType()),
-        T.StructField("height", T.DoubleType()),
-        T.StructField("is_start", T.BooleanType()),
     ]
 )
 
 
-def _candidates_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+def _runs_of_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Runs of equal values of one chunk, seen with one neighbouring sample per side.
+
+    Runs strictly inside the chunk are complete: the ones higher than both
+    neighbouring runs and at least the recording mean come out as candidates
+    (kind 'peak', placed at the middle sample).  The runs that touch either end
+    of the chunk may continue into the next chunk; they come out as pieces
+    (kind 'piece', clipped to the chunk) to be joined across chunks.
+    """
     pdf = pdf.sort_values("idx")
     chunk = int(pdf["chunk"].iat[0])
     size = int(pdf["chunk_rows"].iat[0])
-    dist = int(pdf["distance"].iat[0])
     mean = float(pdf["mean_filtered"].iat[0])
-    idx = pdf["idx"].to_numpy()
+    rec = int(pdf["recording_id"].iat[0])
+    idx = pdf["idx"].to_numpy(dtype="int64")
     x = pdf["filtered"].to_numpy(dtype="float64")
+    lo, hi = chunk * size, chunk * size + size - 1
     m = len(x)
-    # runs of equal consecutive values
     starts = np.flatnonzero(np.r_[True, x[1:] != x[:-1]])
     ends = np.r_[starts[1:] - 1, m - 1]
+    first, last = idx[starts], idx[ends]
+    inside = (first > lo) & (last < hi) & (first > idx[0]) & (last < idx[-1])
     vals = x[starts]
-    inner = np.arange(1, len(starts) - 1)
-    is_peak = (vals[1:-1] > vals[:-2]) & (vals[1:-1] > vals[2:]) & (vals[1:-1] >= mean)
-    picked = inner[is_peak]
-    at = (starts[picked] + ends[picked]) // 2
-    cand_pos = idx[at].astype("int64")
-    cand_line = pdf["line_no"].to_numpy()[at].astype("int64")
-    cand_time = pdf["time_s"].to_numpy(dtype="float64")[at]
-    cand_h = vals[picked].astype("float64")
-    prev_gap = np.r_[np.iinfo("int64").max, np.diff(cand_pos)] if len(cand_pos) else cand_pos
-    is_start = prev_gap >= dist
-    home = (cand_pos // size) == chunk
-    rec = pdf["recording_id"].iat[0]
-    return pd.DataFrame(
-        {
-            "recording_id": np.full(int(home.sum()), rec, dtype="int64"),
-            "chunk": np.full(int(home.sum()), chunk, dtype="int64"),
-            "idx": cand_pos[home],
-            "line_no": cand_line[home],
-            "time_s": cand_time[home],
-            "height": cand_h[home],
-            "is_start": is_start[home],
-        }
-    )
+    left = np.r_[np.nan, vals[:-1]]
+    right = np.r_[vals[1:], np.nan]
+    peak = inside & (vals > left) & (vals > right) & (vals >= mean)
+    mid = (starts[peak] + ends[peak]) // 2
+    n_peaks = int(peak.sum())
+    out = {
+        "recording_id": np.full(n_peaks, rec, dtype="int64"),
+        "kind": np.full(n_peaks, "peak", dtype=object),
+        "start": idx[mid],
+        "end": idx[mid],
+        "value": vals[peak],
+        "left_value": left[peak],
+        "right_value": right[peak],
+        "line_no": pdf["line_no"].to_numpy(dtype="int64")[mid],
+        "time_s": pdf["time_s"].to_numpy(dtype="float64")[mid],
+    }
+    frames = [pd.DataFrame(out)]
+    edge = np.flatnonzero(~inside & (last >= lo) & (first <= hi))
+    if len(edge):
+        p_start = np.maximum(first[edge], lo)
+        p_end = np.minimum(last[edge], hi)
+        pos_start = starts[edge] + (p_start - first[edge])
+        pos_end = starts[edge] + (p_end - first[edge])
+        before = np.where(pos_start > 0, x[np.maximum(pos_start - 1, 0)], np.nan)
+        after = np.where(pos_end < m - 1, x[np.minimum(pos_end + 1, m - 1)], np.nan)
+        frames.append(
+            pd.DataFrame(
+                {
+                    "recording_id": np.full(len(edge), rec, dtype="int64"),
+                    "kind": np.full(len(edge), "piece", dtype=object),
+                    "start": p_start,
+                    "end": p_end,
+                    "value": vals[edge],
+                    "left_value": before,
+                    "right_value": after,
+                    "line_no": np.full(len(edge), -1, dtype="int64"),
+                    "time_s": np.full(len(edge), np.nan),
+                }
+            )
+        )
+    return pd.concat(frames, ignore_index=True)
 
 
 PEAK_SCHEMA = T.StructType(
@@ -275,6 +306,27 @@ def peak_distance(fs_col: str = "fs"):
     return F.greatest(F.lit(1), F.ceil(F.col(fs_col) / F.lit(3.0))).cast("long")
 
 
+def _stitched_runs(pieces: DataFrame) -> DataFrame:
+    """Join run pieces of neighbouring chunks into whole runs.
+
+    There are at most two pieces per chunk, so the per-recording window here runs
+    over a table about chunk-size times smaller than the samples."""
+    order = Window.partitionBy("recording_id").orderBy("start")
+    joins_previous = (F.lag("end").over(order) + 1 == F.col("start")) & (
+        F.lag("value").over(order) == F.col("value")
+    )
+    numbered = pieces.withColumn(
+        "_new", F.when(F.coalesce(joins_previous, F.lit(False)), 0).otherwise(1)
+    ).withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("recording_id", "_run").agg(
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.first("value").alias("value"),
+        F.min_by("left_value", "start").alias("left_value"),
+        F.max_by("right_value", "end").alias("right_value"),
+    )
+
+
 def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Kept step peaks of every recording's filtered magnitude.
 
@@ -283,37 +335,76 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     local maxima (flat runs placed at their middle, runs touching a series end
     excluded) at or above the recording's mean, thinned greedily from the
     highest so that no two kept peaks are closer than ceil(fs / 3) samples.
+    Flat runs of any length are exact: runs that cross chunk ends are joined
+    from their pieces before they are tested.
     """
     stats = filtered.groupBy("recording_id").agg(
         F.avg("filtered").alias("mean_filtered"),
         F.count(F.lit(1)).alias("n_series"),
         F.first("fs").alias("fs"),
-    ).withColumn("distance", peak_distance()).withColumn(
-        "_halo", F.col("distance") + F.lit(PLATEAU_MARGIN + 1)
-    )
+    ).withColumn("distance", peak_distance())
     rows = filtered.select("recording_id", "idx", "line_no", "time_s", "filtered").join(
-        stats.select("recording_id", "mean_filtered", "n_series", "distance", "_halo"), "recording_id"
+        stats.select("recording_id", "mean_filtered", "n_series").withColumn("_halo", F.lit(1)),
+        "recording_id",
     )
     chunked = with_halo_chunks(rows, "_halo", "n_series", chunk_rows).drop("_halo")
-    cands = chunked.groupBy("recording_id", "chunk").applyInPandas(_candidates_chunk, CANDIDATE_SCHEMA)
-    # cluster id = position of the latest cluster start at or before the candidate
-    in_chunk = Window.partitionBy("recording_id", "chunk").orderBy("idx").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    found = checkpointed(
+        chunked.groupBy("recording_id", "chunk").applyInPandas(_runs_of_chunk, PIECE_SCHEMA)
     )
-    starts_by_chunk = cands.groupBy("recording_id", "chunk").agg(
-        F.max(F.when(F.col("is_start"), F.col("idx"))).alias("_chunk_start")
+    local = found.where(F.col("kind") == "peak").select(
+        "recording_id", F.col("start").alias("idx"), "line_no", "time_s", F.col("value").alias("height")
+    )
+    runs = _stitched_runs(found.where(F.col("kind") == "piece")).join(
+        stats.select("recording_id", "mean_filtered", "n_series"), "recording_id"
+    )
+    long_peaks = runs.where(
+        (F.col("start") > 0)
+        & (F.col("end") < F.col("n_series") - 1)
+        & (F.col("left_value") < F.col("value"))
+        & (F.col("right_value") < F.col("value"))
+        & (F.col("value") >= F.col("mean_filtered"))
+    ).select(
+        "recording_id",
+        F.floor((F.col("start") + F.col("end")) / 2).cast("long").alias("idx"),
+        F.col("value").alias("height"),
+    )
+    located = long_peaks.join(
+        filtered.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"]
     )
+    cands = local.unionByName(located.select(*local.columns)).withColumn(
+        "chunk", F.floor(F.col("idx") / F.lit(chunk_rows)).cast("long")
+    ).join(stats.select("recording_id", "distance"), "recording_id")
+    cands = checkpointed(cands)
+    # a cluster starts at a candidate with no other candidate fewer than
+    # `distance` samples before it; the previous candidate is found within the
+    # chunk, or carried from earlier chunks through a one-row-per-chunk table
+    in_chunk = Window.partitionBy("recording_id", "chunk").orderBy("idx")
+    per_chunk = cands.groupBy("recording_id", "chunk").agg(F.max("idx").alias("_last"))
     earlier = Window.partitionBy("recording_id").orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    carried_last = per_chunk.select(
+        "recording_id", "chunk", F.max("_last").over(earlier).alias("_carried_last")
+    )
+    flagged = (
+        cands.join(carried_last, ["recording_id", "chunk"])
+        .withColumn("_prev", F.coalesce(F.lag("idx").over(in_chunk), F.col("_carried_last")))
+        .withColumn(
+            "is_start", F.col("_prev").isNull() | (F.col("idx") - F.col("_prev") >= F.col("distance"))
+        )
+    )
+    flagged = checkpointed(flagged)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_by_chunk = flagged.groupBy("recording_id", "chunk").agg(
+        F.max(F.when(F.col("is_start"), F.col("idx"))).alias("_chunk_start")
+    )
     carried = starts_by_chunk.select(
         "recording_id", "chunk", F.max("_chunk_start").over(earlier).alias("_carried")
     )
     clustered = (
-        cands.withColumn("_local", F.max(F.when(F.col("is_start"), F.col("idx"))).over(in_chunk))
+        flagged.withColumn("_local", F.max(F.when(F.col("is_start"), F.col("idx"))).over(upto))
         .join(carried, ["recording_id", "chunk"])
         .withColumn("cluster", F.coalesce(F.col("_local"), F.col("_carried")))
-        .join(stats.select("recording_id", "distance"), "recording_id")
         .withColumn("_group", F.floor(F.col("cluster") / F.lit(chunk_rows)).cast("long"))
         .select("recording_id", "_group", "cluster", "idx", "line_no", "time_s", "height", "distance")
     )

@@ -154,3 +154,21 @@ def test_classification_report_case(spark):
     assert got["w"].precision == pytest.approx(2 / 3) and got["w"].recall == 1.0
     assert got["s"].f1 == pytest.approx(0.8) and got["w"].f1 == pytest.approx(0.8)
     assert got["weighted avg"].support == 5 and got["macro avg"].f1 == pytest.approx(0.8)
+
+
+def _peaks_chunked(spark, values, fs, chunk_rows):
+    rows = [(1, i, i + 1, i / fs, fs, float(v)) for i, v in enumerate(values)]
+    df = spark.createDataFrame(
+        rows, "recording_id long, idx long, line_no long, time_s double, fs double, filtered double"
+    )
+    return sorted(r.idx for r in sig.step_peaks_of(df, chunk_rows=chunk_rows).collect())
+
+
+def test_long_plateaus_across_chunks(spark):
+    series = [0] * 10 + [1, 2, 3] + [5] * 3000 + [3, 2, 1] + [0] * 10 + [4] + [0] * 5
+    for size in (700, 1 << 15):
+        assert _peaks_chunked(spark, series, 3.0, size) == [(13 + 3012) // 2]
+    to_end = [0, 1] + [5] * 2000
+    assert _peaks_chunked(spark, to_end, 3.0, 300) == []
+    higher_right = [0] * 5 + [5] * 1500 + [6] + [0] * 5
+    assert _peaks_chunked(spark, higher_right, 3.0, 400) == [1505]
