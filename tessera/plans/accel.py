@@ -332,3 +332,37 @@ def cadence_by_activity_day(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("cadence_spm", F.col("cadence_hz") * 60)
     )
+
+
+def subject_activity_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject, UTC start day and activity: recordings, labelled samples, and minutes
+    (each recording's labelled samples divided by its sampling rate); recordings
+    without a rate add samples but no minutes."""
+    counts = activity_counts(spark, data_dir)
+    rates = sampling_rate(spark, data_dir).select("recording_id", "fs")
+    regs = read_table(spark, data_dir, "recordings").dropDuplicates(["recording_id"]).select(
+        "recording_id", "subject_code", utc_date(F.col("started_at")).alias("day")
+    )
+    minutes = F.try_divide(F.col("samples"), F.col("fs") * 60)
+    return (
+        counts.join(regs, "recording_id")
+        .join(rates, "recording_id", "left")
+        .groupBy("subject_code", "day", "activity")
+        .agg(
+            F.count(F.lit(1)).alias("recordings"),
+            F.sum("samples").alias("samples"),
+            F.sum(minutes).alias("minutes"),
+        )
+    )
+
+
+SUBJECT_ACTIVITY_MINUTES_SQL = f"""
+WITH c AS ({ACTIVITY_COUNTS_SQL}),
+f AS ({SAMPLING_RATE_SQL}),
+r AS (SELECT DISTINCT ON (recording_id) recording_id, subject_code,
+             CAST(timezone('UTC', started_at) AS DATE) AS day FROM recordings)
+SELECT r.subject_code, r.day, c.activity, count(*) AS recordings, sum(c.samples) AS samples,
+       sum(c.samples / (f.fs * 60)) AS minutes
+FROM c JOIN r USING (recording_id) LEFT JOIN f USING (recording_id)
+GROUP BY r.subject_code, r.day, c.activity
+"""
