@@ -2,10 +2,12 @@
 with repeats, including a very long recording.
 
 Raw lines are logged per recording bucket and rejected lines are set aside as
-they arrive.  After a batch, the gait metrics of the recordings in the touched
-buckets are rebuilt from all their logged lines (repeated lines count once) by
+they arrive.  After a batch, the gait metrics of the recordings the batch
+touched are rebuilt from all their logged lines (repeated lines count once) by
 the same chunked filtering and peak detection as the batch job, so a long
-recording is still spread over many tasks.
+recording is still spread over many tasks; a line arriving out of order shifts
+the positions of every later sample, so a touched recording is rebuilt whole.
+The other recordings of the touched buckets keep their stored rows.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import signal as sig
+from tessera.session import checkpointed
 from tessera.sources import accel as src
 from tessera.streaming.engine import (
     drain,
@@ -57,6 +60,8 @@ METRICS_SCHEMA = T.StructType(
     ]
 )
 
+STORED_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("bucket", T.IntegerType())])
+
 
 def gait_from_lines(raw: DataFrame) -> DataFrame:
     """Gait metrics of every recording in ``raw`` (raw lines)."""
@@ -72,12 +77,25 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int = 1)
     log_path, metrics, rejected = f"{state}/lines", f"{state}/gait_metrics", f"{state}/rejected"
 
     def handle(batch: DataFrame, epoch: int) -> None:
+        session = batch.sparkSession
         overwrite_partitions(
             src.rejected_lines(batch).withColumn("batch", F.lit(int(epoch))), rejected, ["batch"]
         )
         touched = log_batch(batch.withColumn("bucket", hash_bucket("recording_id", BUCKETS)), log_path, epoch)
-        lines = read_touched(batch.sparkSession, log_path, touched).drop("bucket")
-        rows = gait_from_lines(lines).withColumn("bucket", hash_bucket("recording_id", BUCKETS))
+        recordings = session.read.parquet(log_path).where(F.col("batch") == int(epoch)).select(
+            "recording_id"
+        ).distinct()
+        lines = read_touched(session, log_path, touched).drop("bucket").join(
+            recordings, "recording_id", "left_semi"
+        )
+        fresh = gait_from_lines(lines).withColumn("bucket", hash_bucket("recording_id", BUCKETS))
+        kept = (
+            read_or_empty(session, metrics, STORED_SCHEMA)
+            .join(touched, "bucket", "left_semi")
+            .join(recordings, "recording_id", "left_anti")
+        )
+        # materialised first: the bucket partitions read here are rewritten below
+        rows = checkpointed(fresh.unionByName(kept.select(*fresh.columns)))
         overwrite_partitions(rows, metrics, ["bucket"])
 
     drain(file_stream(spark, source, LINE_SCHEMA, files_per_batch=files_per_batch), handle, f"{state}/checkpoint")
