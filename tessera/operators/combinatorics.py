@@ -117,29 +117,30 @@ def sequences(df: DataFrame, key: str, items_col: str) -> DataFrame:
             f"(acc, t) -> IF(t <= {e}, acc * {base}, acc))"
         )
 
+    before = (
+        "aggregate(sequence(CAST(0 AS BIGINT), _len), CAST(0 AS BIGINT), "
+        f"(acc, e) -> IF(e < _len, acc + {power(d, 'e')}, acc))"
+    )
+    place_values = f"""
+    IF(_len = 0, CAST(array() AS ARRAY<BIGINT>),
+       transform(sequence(CAST(0 AS BIGINT), _len - 1), j -> {power(d, '_len - 1 - j')}))
+    """
+    # everything that depends only on (list, length) is computed before the
+    # sequence ids are exploded
     rows = (
         df.select(F.col(key), F.col(items_col).alias("_items"))
         .withColumn("_vals", F.array_distinct("_items"))
         .withColumn("_len", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {n})")))
+        .withColumn("_places", F.expr(place_values))
+        .withColumn("_offset", F.expr(before))
         .withColumn("_id", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {power(d, '_len')} - 1)")))
-    )
-    digits = f"""
-    IF(_len = 0, CAST(array() AS ARRAY<BIGINT>),
-       transform(sequence(CAST(0 AS BIGINT), _len - 1),
-                 j -> (_id div {power(d, '_len - 1 - j')}) % {d}))
-    """
-    before = (
-        "aggregate(sequence(CAST(0 AS BIGINT), _len), CAST(0 AS BIGINT), "
-        f"(acc, e) -> IF(e < _len, acc + {power(d, 'e')}, acc))"
+        .withColumn("_digits", F.expr(f"transform(_places, p -> (_id div p) % {d})"))
     )
     # Within one length, ordering by (sorted digits, digits) equals ordering by the two
-    # base-d numbers they spell; both are below d^L, the number of sequences.
+    # base-d numbers they spell; the second is the id itself, and both are below d^L.
     as_number = "aggregate({0}, CAST(0 AS BIGINT), (acc, x) -> acc * {1} + x)"
-    rows = (
-        rows.withColumn("_digits", F.expr(digits))
-        .withColumn("_offset", F.expr(before))
-        .withColumn("_sorted_key", F.expr(as_number.format("array_sort(_digits)", d)))
-        .withColumn("_key", F.expr(as_number.format("_digits", d)))
+    rows = rows.withColumn("_sorted_key", F.expr(as_number.format("array_sort(_digits)", d))).withColumn(
+        "_key", F.col("_id")
     )
     w = Window.partitionBy(key, "_len").orderBy("_sorted_key", "_key")
     return rows.select(
