@@ -81,17 +81,20 @@ def permutations(df: DataFrame, key: str, items_col: str) -> DataFrame:
     def fact(x: str) -> str:
         return f"aggregate(sequence(1, greatest({x}, 1)), CAST(1 AS BIGINT), (acc, t) -> acc * t)"
 
-    rows = df.select(F.col(key), F.col(items_col).alias("_items")).withColumn(
-        "_r", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {fact(n)} - 1)"))
+    positions = f"IF({n} > 0, sequence(CAST(0 AS BIGINT), {n} - 1), CAST(array() AS ARRAY<BIGINT>))"
+    # (n-1-i)! for each step i, computed once per list before the ranks are exploded
+    rows = (
+        df.select(F.col(key), F.col(items_col).alias("_items"))
+        .withColumn("_weights", F.expr(f"transform({positions}, i -> {fact(f'{n} - 1 - i')})"))
+        .withColumn("_r", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {fact(n)} - 1)")))
     )
     decode = f"""
     aggregate(
-      IF({n} > 0, sequence(CAST(0 AS BIGINT), {n} - 1), CAST(array() AS ARRAY<BIGINT>)),
-      named_struct('left', IF({n} > 0, sequence(CAST(0 AS BIGINT), {n} - 1), CAST(array() AS ARRAY<BIGINT>)),
-                   'out', CAST(array() AS ARRAY<BIGINT>)),
+      {positions},
+      named_struct('left', {positions}, 'out', CAST(array() AS ARRAY<BIGINT>)),
       (st, i) -> named_struct(
-        'left', array_remove(st.left, st.left[CAST((_r div {fact(f'{n} - 1 - i')}) % ({n} - i) AS INT)]),
-        'out', concat(st.out, array(st.left[CAST((_r div {fact(f'{n} - 1 - i')}) % ({n} - i) AS INT)]))),
+        'left', array_remove(st.left, st.left[CAST((_r div _weights[i]) % ({n} - i) AS INT)]),
+        'out', concat(st.out, array(st.left[CAST((_r div _weights[i]) % ({n} - i) AS INT)]))),
       st -> st.out)
     """
     return rows.select(
