@@ -18,6 +18,8 @@ import pyarrow as pa
 BLOCK = 1 << 20
 #: Bytes of text in one slice of rows; a longer text forms a slice of its own.
 SLICE = 4 << 20
+#: Rows in one slice at most, so that a row's number in it fits 16 bits.
+SLICE_ROWS = (1 << 16) - 1
 
 _rng = np.random.default_rng(20240229)
 _BYTE = _rng.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -66,7 +68,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + SLICE, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + SLICE_ROWS, len(column))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
@@ -83,25 +85,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     while at < len(data):
         end = min(at + BLOCK, len(data))
         if end < len(data):
-            cut = np.flatnonzero(_SPACE[data[at:end]] | first[at:end])
-            if len(cut) and cut[-1]:
-                end = at + int(cut[-1])
+            # The next block starts with a word, so a word longer than a block is always cut alike.
+            cut = np.flatnonzero(_SPACE[data[at:end]] | first[at + 1 : end + 1])
+            if len(cut):
+                end = at + int(cut[-1]) + 1
         part = data[at:end]
         space = _SPACE[part]
         begins = ~space
         begins[1:] &= space[:-1] | first[at + 1 : end]
-        if at and not first[at] and not _SPACE[data[at - 1]]:
-            begins[0] = False  # a word longer than a block goes on
-            skipped = True
-        else:
-            skipped = False
+        # A word longer than a block goes on from the one before.
+        goes_on = bool(at and begins[0] and not first[at] and not _SPACE[data[at - 1]])
+        begins[0] &= not goes_on
         where = np.flatnonzero(begins)
         values = _BYTE[part] * _POW[: len(part)]
-        if skipped and len(hashes):
+        if goes_on:
             stop = int(where[0]) if len(where) else len(part)
             tail = np.add.reduce(values[:stop], dtype=np.uint64)
-            last = max(i for i, h in enumerate(hashes) if len(h))
-            hashes[last][-1] = mix(hashes[last][-1:])[0] + tail
+            hashes[-1][-1:] = mix(hashes[-1][-1:]) + tail
         if len(where):
             hashes.append(np.add.reduceat(values, where) * _INV[where])
             starts.append(where + at)
