@@ -26,6 +26,8 @@ from tessera.session import checkpointed, read_table
 #: Tokens in a sequence, and the id that ends each document.
 SEQUENCE = 4096
 END_ID = 2
+#: Texts encoded together.
+_TEXTS = 200
 
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -40,11 +42,12 @@ def encoded_pieces(docs: DataFrame, vocabulary: bytes | None = None, size: int =
     vocabulary = vocabulary or tokenizers.vocabulary("word_bpe_49k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizers.WordEncoder(vocabulary)
-        for batch in batches:
+        encoder = tokenizers.word_encoder(vocabulary)
+        for batch in (b.slice(at, _TEXTS) for b in batches for at in range(0, b.num_rows, _TEXTS)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode(text.as_py() or ""), END_ID).astype("<u4")
+            texts = batch.column(1).fill_null("").to_pylist()
+            for doc_id, encoded in zip(batch.column(0).to_pylist(), encoder.encode_all(texts), strict=True):
+                ids = np.append(encoded, END_ID).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((doc_id, start, len(piece), crc32(piece.tobytes()), len(ids)))

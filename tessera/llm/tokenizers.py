@@ -7,15 +7,19 @@ executors need no copy of them.
 from __future__ import annotations
 
 import base64
+import json
 import os
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: How the byte-level vocabulary cuts a text before merging.
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids one encoder remembers; it then starts afresh.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -35,58 +39,108 @@ def byte_length_counter(ranks: bytes) -> Callable[[Sequence[str]], list[int]]:
     return lambda texts: [len(encoding.encode_ordinary(t)) for t in texts]
 
 
+#: Ends a word in the ranks below; words that hold it themselves take the slow way.
+_END = "\x01"
+#: Strings in a text that its tokenizer may not treat as plain words.
+_UNUSUAL = re.compile("[\x01\t\r\v\f]|<\\|")
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
-    The vocabulary must treat white space as a word boundary and drop it; then
-    a text's ids are its words' ids in a row, and each distinct word is
-    encoded once.
+    For vocabularies that drop white space, merge within words only and mark the
+    end of each (``</w>``): a text's ids are then its words' ids in a row.  New
+    words are normalised by the tokenizer's own rules and merged by rank, which
+    gives the same ids as the tokenizer itself, several times as fast.
     """
 
     def __init__(self, vocabulary_json: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer, pre_tokenizers
 
+        content = json.loads(vocabulary_json)
         self._tokenizer = Tokenizer.from_str(vocabulary_json.decode("utf-8"))
+        self._parts = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        shown = {b: level.pre_tokenize_str(chr(b))[0][0] for b in range(128)}
+        rest = sorted(set(pre_tokenizers.ByteLevel.alphabet()) - set(shown.values()))
+        # Bytes from 128 up: those that Latin-1 prints stand for themselves, the others follow in order.
+        own = {b: chr(b) for b in (*range(161, 173), *range(174, 256))}
+        rest = [c for c in rest if c not in own.values()]
+        shown |= own | dict(zip([b for b in range(128, 256) if b not in own], rest, strict=True))
+        byte = {c: bytes([b]) for b, c in shown.items()}
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {}
+        for token, number in content["model"]["vocab"].items():
+            if token not in special:
+                word = token.removesuffix("</w>")
+                end = _END.encode() if word != token else b""
+                ranks[b"".join(byte[c] for c in word) + end] = number
+        self._space = ranks[b" "]
+        self._merge = tiktoken.Encoding(
+            "words", pat_str=f"[^{_END} ]*{_END}| ", mergeable_ranks=ranks, special_tokens={}
+        )
         self._forget()
 
     def _forget(self) -> None:
-        self._index: dict[str, int] = {}
+        self._index = _Numbers({"": 0})
         self._ids = np.zeros(1 << 20, np.uint32)
-        self._bounds = np.zeros(REMEMBERED_WORDS + 2, np.int64)
+        self._bounds = np.zeros(2, np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` in a row, and how many each has."""
+        joined = " ".join(words)
+        if not _UNUSUAL.search(joined):
+            plain = self._tokenizer.normalizer.normalize_str(joined)
+            ids = np.array(self._merge.encode_ordinary(self._parts.sub(rf"\g<0>{_END}", plain)), np.uint32)
+            spaces = np.flatnonzero(ids == self._space)
+            if len(spaces) == len(words) - 1:
+                edges = np.concatenate([[-1], spaces, [len(ids)]])
+                return np.delete(ids, spaces), np.diff(edges) - 1
+        if len(words) > 1:
+            halves = [self._encode_words(w) for w in (words[: len(words) // 2], words[len(words) // 2 :])]
+            ids, counts = zip(*halves, strict=True)
+            return np.concatenate(ids), np.concatenate(counts)
+        ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
+        return ids, np.array([len(ids)])
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together, as one text with a space after each."""
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        starts = np.cumsum(lengths) - lengths
-        encoded = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, np.uint32)
-        begins = np.fromiter((o[0] for o in encoded.offsets), np.int64, len(ids))
-        counts = np.bincount(np.searchsorted(starts, begins, side="right") - 1, minlength=len(words))
-        known = len(self._index)
-        used = self._bounds[known]
+        ids, counts = self._encode_words(words)
+        used = int(self._bounds[-1])
         while used + len(ids) > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         self._ids[used : used + len(ids)] = ids
-        self._bounds[known + 1 : known + 1 + len(words)] = used + np.cumsum(counts)
-        self._index.update(zip(words, range(known, known + len(words)), strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, without special tokens."""
-        words = text.replace("\n", " ").split(" ")
-        if len(words) > REMEMBERED_WORDS // 2:
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        new = set(words).difference(self._index)
-        new.discard("")
-        if new:
-            if len(self._index) + len(new) > REMEMBERED_WORDS:
-                self._forget()
-                new = set(words)
-                new.discard("")
-            self._learn(list(new))
-        where = np.fromiter((self._index[w] for w in words if w), np.int64)
-        first, last = self._bounds[where], self._bounds[where + 1]
-        sizes = last - first
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self._ids[np.repeat(first - ends + sizes, sizes) + np.arange(total)]
+        self._bounds = np.concatenate([self._bounds, used + np.cumsum(counts)])
+
+    def encode_all(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The ids of every text, without special tokens."""
+        known = len(self._index)
+        where = []
+        for text in texts:
+            words = text.replace("\n", " ").split(" ")
+            where.append(np.fromiter(map(self._index.__getitem__, words), np.int64, len(words)))
+        if len(self._index) > known:
+            self._learn(list(islice(reversed(self._index), len(self._index) - known))[::-1])
+        for numbers in where:
+            first = self._bounds[numbers]
+            sizes = self._bounds[numbers + 1] - first
+            ends = np.cumsum(sizes)
+            yield self._ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])]
+        if len(self._index) > REMEMBERED_WORDS:
+            self._forget()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(vocabulary_json: bytes) -> WordEncoder:
+    """An encoder that later tasks of the same worker use again, with what it remembers."""
+    return WordEncoder(vocabulary_json)
