@@ -21,16 +21,17 @@ from tessera.llm import hashing
 from tessera.session import checkpointed, read_table
 
 #: Mean words in a chunk, and the fewest words in a run of copied chunks that counts as a passage.
-CHUNK_WORDS, MIN_WORDS = 5, 12
+CHUNK_WORDS, MIN_WORDS = 5, 20
 
 _CHUNKS = "digest long, doc_id long, nth int, n_words int, start int, end int"
 
 
-def chunk_ends(words: np.ndarray) -> np.ndarray:
-    """Whether a chunk ends after each word, from the hashes of the last four words."""
+def chunk_ends(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a chunk ends after each word, from the hashes of the last four words of its text."""
+    nth = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
     gear = words.copy()
     for back in range(1, 4):
-        gear[back:] += words[:-back] << np.uint64(16 * back)
+        gear[back:] += (words[:-back] << np.uint64(16 * back)) * (nth[back:] >= back)
     return gear < np.uint64((1 << 64) // CHUNK_WORDS)
 
 
@@ -48,7 +49,7 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                 words, begins, bounds = hashing.word_hashes(data, offsets)
                 if not len(words):
                     continue
-                ends = chunk_ends(words)
+                ends = chunk_ends(words, bounds)
                 ends[bounds[1:][np.diff(bounds) > 0] - 1] = True
                 last = np.flatnonzero(ends)
                 first = np.concatenate([[0], last[:-1] + 1])
