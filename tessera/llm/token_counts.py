@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import tokenizers
-from tessera.session import read_table
+from tessera.session import checkpointed, read_table
 
 #: Lengths that share one running sum; only totals of such blocks meet in one task.
-_BLOCK = 4096
+_BLOCK = 256
 
 
 def length_histogram(texts: DataFrame, text: str = "text", ranks: bytes | None = None) -> DataFrame:
@@ -98,4 +98,5 @@ def tokens_kept_at(limits: DataFrame, limit: int) -> DataFrame:
 
 def corpus_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact token totals of ``documents`` for every context limit."""
-    return context_limits(length_histogram(read_table(spark, data_dir, "documents")))
+    # Stored, as the sums read the small histogram twice.
+    return context_limits(checkpointed(length_histogram(read_table(spark, data_dir, "documents"))))
