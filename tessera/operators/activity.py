@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ordering import dense_index_within
 from tessera.operators.sampling import exact_split
+from tessera.operators.signal import CHUNK_ROWS
 
 BUCKET_SECONDS = 60.0
 UNKNOWN = "unknown"
@@ -23,8 +24,9 @@ FEATURE_COLUMNS = [f"{p}_{s}" for p, _ in SIGNALS for s in STATS]
 
 
 def _bucket(t):
-    finite = F.abs(t) < F.lit(1e15)
-    return F.when(finite, F.floor(t / F.lit(BUCKET_SECONDS)).cast("long"))
+    """The time bucket of ``t``; times too far out for a whole number share the last one."""
+    far = F.lit(9e18)
+    return F.floor(F.greatest(-far, F.least(far, t / F.lit(BUCKET_SECONDS))))
 
 
 def label_samples_of(samples: DataFrame, intervals: DataFrame) -> DataFrame:
@@ -35,24 +37,20 @@ def label_samples_of(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     interval_id, recording_id, start_s, end_s (NULL = open), label, priority; copies
     of an interval count once and intervals with end_s <= start_s cover nothing.
     """
-    finite_t = F.when(F.abs("time_s") < F.lit(1e15), F.col("time_s"))
-    spans = samples.groupBy("recording_id").agg(
-        F.min(finite_t).alias("_tmin"), F.max(finite_t).alias("_tmax")
+    s = samples.withColumn("bucket", _bucket(F.col("time_s")))
+    iv = intervals.dropDuplicates(["interval_id"]).where(F.col("end_s").isNull() | (F.col("end_s") > F.col("start_s")))
+    # an interval goes to the buckets that hold samples, so neither an open end nor
+    # a stray time makes more of them
+    reached = (F.col("bucket") >= _bucket(F.col("start_s"))) & (
+        F.col("end_s").isNull() | (F.col("bucket") <= _bucket(F.col("end_s")))
     )
     iv = (
-        intervals.dropDuplicates(["interval_id"])
-        .where(F.col("end_s").isNull() | (F.col("end_s") > F.col("start_s")))
-        .join(spans, "recording_id")
-        .withColumn("_from", F.greatest(F.col("start_s"), F.col("_tmin")))
-        .withColumn("_stop", F.least(F.coalesce(F.col("end_s"), F.col("_tmax")), F.col("_tmax")))
-        .where(F.col("_stop") >= F.col("_from"))
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(_bucket(F.col("_from")), _bucket(F.col("_stop")))),
-        )
+        s.select("recording_id", "bucket")
+        .distinct()
+        .join(iv, "recording_id")
+        .where(reached)
         .select("recording_id", "bucket", "interval_id", "start_s", "end_s", "label", "priority")
     )
-    s = samples.withColumn("bucket", _bucket(F.col("time_s")))
     covers = (F.col("start_s") <= F.col("time_s")) & (
         F.col("end_s").isNull() | (F.col("time_s") < F.col("end_s"))
     )
@@ -90,7 +88,10 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
         .where((F.col("_step") >= 1) & (F.col("_n") - F.col("_w") > 0))
         .withColumn("_kmax", F.floor((F.col("_n") - F.col("_w") - 1) / F.col("_step")).cast("long"))
     )
-    rows = numbered.join(params, "recording_id")
+    # dealt anew by block of positions, so that one long recording spreads over many tasks
+    rows = numbered.join(params, "recording_id").repartition(
+        F.col("recording_id"), F.floor(F.col("pos") / F.lit(CHUNK_ROWS))
+    )
     lo = F.greatest(
         F.lit(0), F.ceil((F.col("pos") - F.col("_w") + 1) / F.col("_step"))
     ).cast("long")

@@ -150,6 +150,15 @@ def with_halo_chunks(rows: DataFrame, halo_col: str, n_col: str, chunk_rows: int
     )
 
 
+def _by_chunk(rows: DataFrame) -> DataFrame:
+    """Deal rows by (recording, chunk).
+
+    Without this, grouping by chunk would take over the partitioning of a join on
+    the recording alone, and a long recording would stay in one task.
+    """
+    return rows.repartition("recording_id", "chunk")
+
+
 def indexed_samples(samples: DataFrame) -> DataFrame:
     """Samples with a dense 0-based ``idx`` per recording in line_no order."""
     return dense_index_within(samples, ["recording_id"], ["line_no"], name="idx")
@@ -174,7 +183,7 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
     chunked = with_halo_chunks(long_rows, "_halo", "n_samples", chunk_rows).select(
         *CARRIED, "fs", "n_samples", "chunk", "chunk_rows"
     )
-    filtered = chunked.groupBy("recording_id", "chunk").applyInPandas(_filter_chunk, FILTERED_SCHEMA)
+    filtered = _by_chunk(chunked).groupBy("recording_id", "chunk").applyInPandas(_filter_chunk, FILTERED_SCHEMA)
     cols = [*CARRIED, "fs", "n_samples", "filtered"]
     return passthrough.select(*cols).unionByName(filtered.select(*cols))
 
@@ -349,7 +358,7 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     )
     chunked = with_halo_chunks(rows, "_halo", "n_series", chunk_rows).drop("_halo")
     found = checkpointed(
-        chunked.groupBy("recording_id", "chunk").applyInPandas(_runs_of_chunk, PIECE_SCHEMA)
+        _by_chunk(chunked).groupBy("recording_id", "chunk").applyInPandas(_runs_of_chunk, PIECE_SCHEMA)
     )
     local = found.where(F.col("kind") == "peak").select(
         "recording_id", F.col("start").alias("idx"), "line_no", "time_s", F.col("value").alias("height")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import meters as ops
+from tessera.operators import tables
 from tessera.session import fresh_dir, read_table
 from tessera.sources.meter_store import merge_reports
 
@@ -103,6 +104,33 @@ def load_shift_report(
     return spark.read.parquet(path)
 
 
+def costliest_days_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: str = "2024-01-01",
+    end_day: str = "2024-01-31",
+    n: int = 5,
+) -> DataFrame:
+    """The ``n`` costliest meter-days from ``first_day`` up to ``end_day`` (excluded), with
+    what shifting load would have made them cost.
+
+    Only reports for hours of the period are read.  Equal costs go by the earlier
+    day, then the smaller meter_id.
+    """
+    reports = tables.slice_period(read_table(spark, data_dir, "meter_load"), "ts", first_day, end_day)
+    order = [F.desc("original_cost"), "day", "meter_id"]
+    top = ops.shift_report(ops.merged_hours(reports)).orderBy(*order).limit(n)
+    # at most n rows are ranked
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        "meter_id",
+        "day",
+        "original_cost",
+        "heuristic_cost",
+        "optimal_cost",
+    )
+
+
 def monthly_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per meter and month: summed costs of the three schedules and the savings."""
     report = ops.shift_report(_hours(spark, data_dir))

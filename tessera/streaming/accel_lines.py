@@ -25,6 +25,7 @@ from tessera.streaming.engine import (
     hash_bucket,
     log_batch,
     overwrite_partitions,
+    read_log,
     read_or_empty,
     read_touched,
 )
@@ -82,10 +83,10 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int = 1)
             src.rejected_lines(batch).withColumn("batch", F.lit(int(epoch))), rejected, ["batch"]
         )
         touched = log_batch(batch.withColumn("bucket", hash_bucket("recording_id", BUCKETS)), log_path, epoch)
-        recordings = session.read.parquet(log_path).where(F.col("batch") == int(epoch)).select(
+        recordings = read_log(session, log_path, LINE_SCHEMA).where(F.col("batch") == int(epoch)).select(
             "recording_id"
         ).distinct()
-        lines = read_touched(session, log_path, touched).drop("bucket").join(
+        lines = read_touched(session, log_path, LINE_SCHEMA, touched).drop("bucket").join(
             recordings, "recording_id", "left_semi"
         )
         fresh = gait_from_lines(lines).withColumn("bucket", hash_bucket("recording_id", BUCKETS))

@@ -43,8 +43,9 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int = 1)
     log_path, cost_path = f"{state}/log", f"{state}/daily_cost"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        touched = log_batch(batch.withColumn("bucket", F.to_date("ts")), log_path, epoch)
-        reports = read_touched(batch.sparkSession, log_path, touched).drop("bucket")
+        daily = batch.withColumn("bucket", F.to_date("ts"))
+        touched = log_batch(daily, log_path, epoch)
+        reports = read_touched(batch.sparkSession, log_path, daily.schema, touched).drop("bucket")
         costs = daily_cost(merged_hours(reports)).withColumn("bucket", F.col("day"))
         overwrite_partitions(costs, cost_path, ["bucket"])
 

@@ -130,3 +130,14 @@ def test_store_merge_is_idempotent_and_keeps_latest(spark, tmp_path):
     now = {r.meter_id: r for r in merge_reports(spark, late, store, "b2").collect()}
     assert (now[1].load_kw, now[1].reports) == (9.0, 2)
     assert (now[2].load_kw, now[2].reports) == (3.0, 1)
+
+
+def test_costliest_days_come_from_the_period_alone(spark, data_root):
+    from tessera.plans import meters
+
+    folder = f"{data_root}/sf0.001"
+    report = meters.load_shift_report(spark, folder).where("day >= '2024-02-01' AND day < '2024-02-11'").collect()
+    expected = sorted(report, key=lambda r: (-r.original_cost, r.day, r.meter_id))[:7]
+    found = meters.costliest_days_in_period(spark, folder, "2024-02-01", "2024-02-11", 7).orderBy("rank").collect()
+    assert [(r.meter_id, r.day, r["rank"]) for r in found] == [(r.meter_id, r.day, i + 1) for i, r in enumerate(expected)]
+    assert meters.costliest_days_in_period(spark, folder, "2030-01-01", "2030-02-01").count() == 0

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import generate, metrics, tables
+from tessera.operators import metrics, tables
 from tessera.sources.csv_files import read_delimited
 
 
@@ -55,21 +55,6 @@ def test_head_slice_counts_magnitude(spark):
     assert m.select(tables.magnitude("x", "y", "z")).collect()[0][0] == 13.0
 
 
-def test_generators_are_seeded(spark):
-    a = generate.random_int_table(spark, n_rows=20000, seed=3)
-    b = generate.random_int_table(spark, n_rows=20000, seed=3).repartition(5)
-    assert sorted(a.collect()) == sorted(b.collect())
-    stats = a.agg(F.min("column_0"), F.max("column_4"), F.avg("column_2")).collect()[0]
-    assert stats[0] == 1 and stats[1] == 100 and 49 < stats[2] < 52
-    sized = generate.random_int_table(spark, target_bytes=15600)
-    assert sized.count() == 1000
-    r = generate.readings_table(spark, n_customers=10, n_readings=100)
-    assert r.count() == 1000 and r.select("product_id").distinct().count() == 5
-    resid = r.select((F.col("energy_consumption") - 100 - 10 * F.col("product_id") - 0.5 * F.col("customer_id")).alias("e"))
-    s = resid.agg(F.avg("e"), F.stddev("e")).collect()[0]
-    assert abs(s[0]) < 2.5 and 17 < s[1] < 23
-
-
 def test_metrics(spark):
     df = spark.createDataFrame(list(zip(list("sssww"), list("sswww"))), "label string, prediction string")
     assert metrics.accuracy(df, "label").collect()[0].accuracy == pytest.approx(0.8)

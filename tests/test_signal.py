@@ -172,3 +172,33 @@ def test_long_plateaus_across_chunks(spark):
     assert _peaks_chunked(spark, to_end, 3.0, 300) == []
     higher_right = [0] * 5 + [5] * 1500 + [6] + [0] * 5
     assert _peaks_chunked(spark, higher_right, 3.0, 400) == [1505]
+
+
+def test_labels_with_stray_times_and_open_intervals(spark):
+    from tessera.operators.activity import label_samples_of
+
+    times = [0.5, 59.0, 61.0, 1.7e12, 1e17, -5.0]
+    samples = spark.createDataFrame([(1, i, t) for i, t in enumerate(times)], "recording_id long, line_no long, time_s double")
+    intervals = spark.createDataFrame(
+        [(1, 1, 60.0, None, "walking", 1), (2, 1, 0.0, 60.0, "standing", 1)],
+        "interval_id long, recording_id long, start_s double, end_s double, label string, priority int",
+    )
+    found = {r.line_no: r.activity for r in label_samples_of(samples, intervals).collect()}
+    assert found == {0: "standing", 1: "standing", 2: "walking", 3: "walking", 4: "walking", 5: "unknown"}
+
+
+def test_a_long_recording_is_dealt_by_chunk(spark):
+    """Without broadcast joins, samples are shuffled by chunk below the filter."""
+    from tessera.operators import signal as sig
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        samples = spark.range(10).selectExpr(
+            "1L AS recording_id", "id AS line_no", "id AS idx", "id / 50 AS time_s", "0D AS acc_x", "0D AS acc_y",
+            "0D AS acc_z", "1D AS magnitude",
+        )
+        plan = sig.lowpass(samples, sig.sampling_rates_indexed(samples))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    after = plan[plan.index("FlatMapGroupsInPandas") :]
+    assert "chunk" in after[after.index("Exchange hashpartitioning") :].split("\n")[0]

@@ -49,3 +49,41 @@ def test_gait_stream_keeps_untouched_recordings(spark, tmp_path):
     assert _rows(second) == _rows(expected.select(*second.columns))
     again = accel_lines.run(spark, f"{landing}/*", state)  # nothing new: nothing changes
     assert _rows(again) == _rows(second)
+
+
+def test_gait_stream_starts_with_a_file_without_a_usable_line(spark, tmp_path):
+    good = _lines(spark, 1, 1500, 50.0, 1)
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    good.where("time_s = 'abc'").write.parquet(f"{landing}/wave-1")
+    assert accel_lines.run(spark, f"{landing}/*", state).count() == 0
+    good.write.parquet(f"{landing}/wave-2")
+    found = accel_lines.run(spark, f"{landing}/*", state, files_per_batch=100)
+    assert _rows(found) == _rows(accel_lines.gait_from_lines(good).select(*found.columns))
+
+
+def test_comment_stream_starts_with_unusable_pages(spark, tmp_path):
+    from tessera.streaming import comment_pages
+
+    # The pages, the comment and the lexicon are made up for the test.
+    schema = "video_id string, page_no int, fetched_at timestamp, body string"
+    body = (
+        '{"items": [{"id": "c1", "snippet": {"topLevelComment": {"id": "c1", "snippet": '
+        '{"textDisplay": "good", "authorDisplayName": "a", "publishedAt": "2024-01-01T00:00:00Z"}}}}]}'
+    )
+    pages = spark.createDataFrame([("v", 1, None, None), ("v", 1, None, "{"), ("v", 1, None, body)], schema)
+    lexicon = spark.sql("SELECT 'good' AS word, 0.5BD AS polarity, CAST(NULL AS DECIMAL(4,3)) AS intensity")
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    pages.where("body IS NULL OR body = '{'").write.parquet(f"{landing}/wave-1")
+    first = comment_pages.run(spark, f"{landing}/*", state, lexicon).collect()
+    assert [(r.video_id, r.comments) for r in first] == [("v", 0)]
+    pages.where("length(body) > 1").write.parquet(f"{landing}/wave-2")
+    second = comment_pages.run(spark, f"{landing}/*", state, lexicon).collect()
+    assert [(r.video_id, r.comments, r.positive) for r in second] == [("v", 1, 1.0)]
+
+
+def test_ingest_of_files_without_a_valid_line(spark, tmp_path):
+    from tessera.sources import integer_csv
+
+    lines = spark.createDataFrame([("a.csv", 1, "column_0"), ("a.csv", 2, "x,y")], "file_name string, line_no long, line string")
+    added = integer_csv.ingest_lines(spark, lines, str(tmp_path / "table"), str(tmp_path / "rejected"), "r1")
+    assert added.count() == 0
