@@ -1,10 +1,11 @@
 """Find and remove passages that several documents share.
 
-Texts are cut where a gear rolling hash over the last few words has its top
-bits clear.  Cuts depend only on nearby words, so a passage is cut alike
-wherever it stands, whatever was inserted before it.  Chunks with equal digests
-are copies; runs of copied chunks are passages.  The document with the smallest
-doc_id keeps a chunk.
+Texts are cut where a gear rolling hash over the last few words is lower than at
+the words around.  Cuts depend only on nearby words, so a passage is cut alike
+wherever it stands, whatever was inserted before it.  Such low points are never
+next to each other and seldom far apart, so chunks are of similar length.  Chunks
+with equal digests are copies; runs of copied chunks are passages.  The document
+with the smallest doc_id keeps a chunk.
 """
 
 from __future__ import annotations
@@ -20,19 +21,32 @@ from pyspark.sql import functions as F
 from tessera.llm import hashing
 from tessera.session import checkpointed, read_table
 
-#: Mean words in a chunk, and the fewest words in a run of copied chunks that counts as a passage.
-CHUNK_WORDS, MIN_WORDS = 5, 20
+#: Words on either side above which a cut must be lowest; a chunk has 2 * REACH + 1 words on average.
+REACH = 2
+#: The fewest words in a run of copied chunks that counts as a passage.
+MIN_WORDS = 20
 
 _CHUNKS = "digest long, doc_id long, nth int, n_words int, start int, end int"
 
 
 def chunk_ends(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Whether a chunk ends after each word, from the hashes of the last four words of its text."""
-    nth = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    """Whether a chunk ends after each word, from the hashes of the last four words of its text.
+
+    Of equal hashes within reach only the first can end a chunk, so a word
+    repeated many times in a row is one chunk.
+    """
+    counts = np.diff(bounds)
+    nth = np.arange(len(words)) - np.repeat(bounds[:-1], counts)
+    after = np.repeat(counts, counts) - nth - 1
     gear = words.copy()
     for back in range(1, 4):
         gear[back:] += (words[:-back] << np.uint64(16 * back)) * (nth[back:] >= back)
-    return gear < np.uint64((1 << 64) // CHUNK_WORDS)
+    ends = np.ones(len(words), bool)
+    for away in range(1, REACH + 1):
+        falls = gear[away:] < gear[:-away]
+        ends[away:] &= falls | (nth[away:] < away)
+        ends[:-away] &= ~falls | (after[:-away] < away)
+    return ends
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:

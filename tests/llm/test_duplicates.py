@@ -122,3 +122,17 @@ def test_chunks_cover_each_text_and_survive_insertions(spark):
     assert "".join(text[c.start : c.end] for c in first) == text
     second = {c.digest for c in chunks if c.doc_id == 2}
     assert sum(c.digest in second for c in first) >= len(first) - 3
+
+
+def test_every_long_passage_has_enough_common_chunks():
+    draw = np.random.default_rng(11)
+
+    def chunks(words: np.ndarray) -> list[tuple[int, ...]]:
+        cuts = np.flatnonzero(repeated_passages.chunk_ends(words, np.array([0, len(words)]))) + 1
+        return [tuple(c.tolist()) for c in np.split(words, cuts)]
+
+    for _ in range(3000):
+        passage, *around = (draw.integers(0, 1 << 64, n, dtype=np.uint64) for n in (51, 30, 30, 30, 30))
+        one = chunks(np.concatenate([around[0], passage, around[1]]))
+        other = set(chunks(np.concatenate([around[2], passage, around[3]])))
+        assert sum(len(c) for c in one if c in other) >= repeated_passages.MIN_WORDS
