@@ -32,6 +32,8 @@ DISCLOSURE = 0.9
 MIN_TEXTS = 3
 #: Bits of the fixed-size filter for words worth counting.
 FILTER_SIZE = 1 << 20
+#: Word counts that a task holds before it adds up those of equal words.
+HELD_COUNTS = 1 << 20
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -136,16 +138,34 @@ def _words_beside(private: DataFrame) -> DataFrame:
     return private.select("doc_id", "text_key", "text").mapInArrow(words, "doc_id long, text_key long, term long")
 
 
+def _summed(terms: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct terms, and the sum of each one's counts."""
+    term, place = np.unique(np.concatenate(terms), return_inverse=True)
+    total = np.zeros(len(term), np.int64)
+    np.add.at(total, place, np.concatenate(counts))
+    return term, total
+
+
 def _count_terms(docs: DataFrame, slots: np.ndarray) -> DataFrame:
     """Documents per word (term, with_term), for words whose hash falls on one of ``slots``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.zeros(FILTER_SIZE, bool)
         wanted[slots] = True
+        terms, counts, held = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
         for batch in batches:
             for _, words in _distinct_words(batch.column(0)):
                 term, n = np.unique(words[wanted[words % FILTER_SIZE]], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], ["term", "n"])
+                terms.append(term)
+                counts.append(n)
+                held += len(term)
+                if held > HELD_COUNTS:
+                    term, n = _summed(terms, counts)
+                    if len(term) > HELD_COUNTS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(n)], ["term", "n"])
+                        term, n = term[:0], n[:0]
+                    terms, counts, held = [term], [n], len(term)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in _summed(terms, counts)], ["term", "n"])
 
     counted = docs.select("text").mapInArrow(count, "term long, n long")
     return counted.groupBy("term").agg(F.sum("n").alias("with_term"))

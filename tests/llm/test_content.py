@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +45,15 @@ def test_words_that_reveal_a_person_are_marked(spark, no_docs):
     assert personal_data.disclosures(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("held", [4, 40, 1 << 20])
+def test_words_are_counted_once_per_text(docs, texts, monkeypatch, held):
+    monkeypatch.setattr(personal_data, "HELD_COUNTS", held)
+    found = personal_data._count_terms(docs, np.arange(personal_data.FILTER_SIZE)).collect()
+    lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    plain = Counter(w for _, t in texts for w in set(re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower))))
+    assert sorted(r.with_term for r in found) == sorted(plain.values())
+
+
 def test_quality_rules_hold_out_and_score(spark, no_docs):
     rows = [(i, prose(i, 80) if i % 3 else "BUY NOW!! " * 30) for i in range(400)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
