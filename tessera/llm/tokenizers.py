@@ -11,7 +11,6 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -59,7 +58,8 @@ class WordEncoder:
     For vocabularies that drop white space, merge within words only and mark the
     end of each (``</w>``): a text's ids are then its words' ids in a row.  New
     words are normalised by the tokenizer's own rules and merged by rank, which
-    gives the same ids as the tokenizer itself, several times as fast.
+    gives the same ids as the tokenizer itself, several times as fast.  Each task
+    makes its own encoder, so a worker holds no words after it.
     """
 
     def __init__(self, vocabulary_json: bytes):
@@ -138,9 +138,3 @@ class WordEncoder:
             yield self._ids[np.repeat(first - ends + sizes, sizes) + np.arange(ends[-1])]
         if len(self._index) > REMEMBERED_WORDS:
             self._forget()
-
-
-@lru_cache(maxsize=1)
-def word_encoder(vocabulary_json: bytes) -> WordEncoder:
-    """An encoder that later tasks of the same worker use again, with what it remembers."""
-    return WordEncoder(vocabulary_json)
