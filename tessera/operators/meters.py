@@ -12,7 +12,7 @@ days rather than landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.energy import daily_sine_load, keyed_noise, tariff
@@ -21,6 +21,17 @@ from tessera.functions.time import MICROS_PER_HOUR, ntz_as_utc_micros
 DAY_KEY = ["meter_id", "day"]
 
 
+def report_order() -> Column:
+    """What ranks the reports of one hour; the largest is current (see :func:`merged_hours`)."""
+    return F.struct(
+        F.col("received_at"),
+        F.col("load_kw").isNotNull(),
+        F.col("load_kw"),
+        F.col("price").isNotNull(),
+        F.col("price"),
+    )
+
+
 def merged_hours(reports: DataFrame) -> DataFrame:
     """One current row per (meter_id, ts) from raw hourly reports.
 
@@ -29,18 +40,11 @@ def merged_hours(reports: DataFrame) -> DataFrame:
     price (then the larger price, so the choice never depends on row order).
     ``reports`` counts every raw row of the key, repeats included.
     """
-    ranked = F.struct(
-        F.col("received_at"),
-        F.col("load_kw").isNotNull(),
-        F.col("load_kw"),
-        F.col("price").isNotNull(),
-        F.col("price"),
-    )
     return (
         reports.withColumn("day", F.to_date("ts"))
         .repartition(*DAY_KEY)
         .groupBy("meter_id", "day", "ts")
-        .agg(F.max(ranked).alias("_cur"), F.count(F.lit(1)).alias("reports"))
+        .agg(F.max(report_order()).alias("_cur"), F.count(F.lit(1)).alias("reports"))
         .select(
             "meter_id",
             "day",
