@@ -27,8 +27,10 @@ def merge_reports(
     batch = reports.select(*REPORT_COLUMNS).withColumn("day", F.to_date("ts")).withColumn(
         "batch", F.lit(str(batch_id))
     )
+    # Written by day: few files for each, and several where a day is large.
     (
-        batch.write.mode("overwrite")
+        batch.hint("rebalance", F.col("day"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day", "batch")
         .parquet(f"{store}/log")
@@ -38,7 +40,8 @@ def merge_reports(
     affected = log.join(F.broadcast(touched), "day", "left_semi").select(*REPORT_COLUMNS)
     current = merged_hours(affected)
     (
-        current.write.mode("overwrite")
+        current.hint("rebalance", F.col("day"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(f"{store}/current")
