@@ -22,61 +22,49 @@ import numpy as np
 PAD_FACTOR = 3  # the series is extended by 3 * (order + 1) samples at each end
 
 
-def butter_lowpass(order: int, cutoff: float, fs: float) -> tuple[np.ndarray, np.ndarray]:
-    """Digital Butterworth low-pass (b, a) by the bilinear transform.
+def _poles(order: int, cutoff: float, fs: float) -> tuple[np.ndarray, np.ndarray]:
+    """Analog poles, pre-warped for the bilinear transform, and logarithms of the digital ones.
 
-    The cutoff is normalised by the Nyquist rate fs / 2 and pre-warped; the
-    analog prototype has its poles evenly spaced on the left unit half-circle.
+    Logarithms stay exact where the poles themselves come close to 1, at very high rates.
     """
     wn = cutoff / (fs / 2.0)
     if not 0.0 < wn < 1.0:
         raise ValueError("cutoff must lie strictly between 0 and fs / 2")
-    m = np.arange(-order + 1, order, 2)
-    poles = -np.exp(1j * np.pi * m / (2 * order))
-    design_fs = 2.0
-    warped = 2 * design_fs * math.tan(math.pi * wn / design_fs)
-    poles = poles * warped
-    gain = warped**order
-    fs2 = 2 * design_fs
-    zpoles = (fs2 + poles) / (fs2 - poles)
-    zzeros = -np.ones(order)
-    zgain = gain * np.real(1.0 / np.prod(fs2 - poles))
-    b = np.real(zgain * np.poly(zzeros))
-    a = np.real(np.poly(zpoles))
-    return b, a
-
-
-def pole_radius(order: int, cutoff: float, fs: float) -> float:
-    """Largest pole radius of the digital filter (how slowly its response decays)."""
-    _, a = butter_lowpass(order, cutoff, fs)
-    return float(np.max(np.abs(np.roots(a))))
-
-
-def impulse_response(b: np.ndarray, a: np.ndarray, tol: float = 1e-13, cap: int = 1 << 20) -> np.ndarray:
-    """The impulse response, truncated once it stays below ``tol`` times its peak."""
-    nb, na = len(b), len(a)
-    b = b / a[0]
-    a = a / a[0]
-    out = []
-    xs = [0.0] * nb
-    ys = [0.0] * na
-    peak = 0.0
-    quiet = 0
-    for i in range(cap):
-        xs = [1.0 if i == 0 else 0.0] + xs[:-1]
-        y = sum(b[j] * xs[j] for j in range(nb)) - sum(a[j] * ys[j - 1] for j in range(1, na))
-        ys = [y] + ys[:-1]
-        out.append(y)
-        peak = max(peak, abs(y))
-        quiet = quiet + 1 if abs(y) < tol * peak else 0
-        if quiet > 2 * na:
-            break
-    return np.asarray(out)
+    angles = np.pi * np.arange(-order + 1, order, 2) / (2 * order)
+    analog = -np.exp(1j * angles) * math.tan(math.pi * wn / 2)
+    return analog, np.log1p(2 * analog / (1 - analog))
+
+
+def response_length(order: int, cutoff: float, fs: float, tol: float = 1e-13) -> int:
+    """Samples after which the impulse response of the low-pass stays below ``tol``."""
+    _, logs = _poles(order, cutoff, fs)
+    return math.ceil(math.log(tol) / float(logs.real.max())) + 1
+
+
+def lowpass_response(order: int, cutoff: float, fs: float, size: int | None = None) -> np.ndarray:
+    """The first ``size`` values (default: all that matter) of the Butterworth impulse response.
+
+    The filter is a sum of one-pole filters (partial fractions over the analog
+    poles), so every value follows from its position and no error builds up.
+    """
+    analog, logs = _poles(order, cutoff, fs)
+    n = np.arange(size or response_length(order, cutoff, fs))
+    out = np.zeros(len(n))
+    for pole, log in zip(analog, logs, strict=True):
+        others = analog[analog != pole]
+        weight = np.prod(-analog) / np.prod(pole - others) / (1 - pole)
+        powers = weight * np.exp(n * log)
+        out += powers.real
+        out[1:] += powers.real[:-1]
+    return out
 
 
 def _pass(x: np.ndarray, h: np.ndarray) -> np.ndarray:
-    x0 = x[0]
-    return x0 + np.convolve(h, x - x0)[: len(x)]
+    x0, h = x[0], h[: len(x)]
+    if len(h) <= 4096:
+        return x0 + np.convolve(h, x - x0)[: len(x)]
+    size = len(h) + len(x)
+    return x0 + np.fft.irfft(np.fft.rfft(h, size) * np.fft.rfft(x - x0, size), size)[: len(x)]
 
 
 def filtfilt_block(x: np.ndarray, h: np.ndarray, at_start: bool, at_end: bool, pad: int) -> np.ndarray:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.filters import PAD_FACTOR, butter_lowpass, filtfilt_block, impulse_response
+from tessera.functions.filters import PAD_FACTOR, filtfilt_block, lowpass_response, response_length
 from tessera.operators.ordering import dense_index_within
 from tessera.session import checkpointed
 
@@ -89,17 +89,16 @@ def sampling_rates_indexed(indexed: DataFrame) -> DataFrame:
 # --- low-pass filter ---------------------------------------------------------------
 
 
-@functools.lru_cache(maxsize=4096)
-def _response(fs: float, cutoff: float, order: int) -> np.ndarray:
-    b, a = butter_lowpass(order, cutoff, fs)
-    return impulse_response(b, a)
+@functools.lru_cache(maxsize=64)
+def _response(fs: float, size: int) -> np.ndarray:
+    return lowpass_response(FILTER_ORDER, CUTOFF_HZ, fs, size)
 
 
 @F.pandas_udf(T.LongType())
 def _halo_rows(fs: pd.Series) -> pd.Series:
     return fs.map(
         lambda v: None if v is None or np.isnan(v) or v <= 2 * CUTOFF_HZ
-        else len(_response(float(v), CUTOFF_HZ, FILTER_ORDER)) + 1
+        else response_length(FILTER_ORDER, CUTOFF_HZ, float(v)) + 1
     ).astype("Int64")
 
 
@@ -129,7 +128,8 @@ def _filter_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     chunk = int(pdf["chunk"].iat[0])
     size = int(pdf["chunk_rows"].iat[0])
     pad = PAD_FACTOR * (FILTER_ORDER + 1)
-    h = _response(fs, CUTOFF_HZ, FILTER_ORDER)
+    # No more of the response than the chunk is long.
+    h = _response(fs, min(response_length(FILTER_ORDER, CUTOFF_HZ, fs), len(pdf) + 2 * pad))
     idx = pdf["idx"].to_numpy()
     y = filtfilt_block(pdf["magnitude"].to_numpy(dtype="float64"), h, idx[0] == 0, idx[-1] == n - 1, pad)
     home = (idx // size) == chunk

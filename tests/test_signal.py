@@ -9,24 +9,37 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.filters import butter_lowpass, filtfilt_block, impulse_response
+from tessera.functions.filters import filtfilt_block, lowpass_response
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
 
 
-def test_butterworth_coefficients():
-    b, a = butter_lowpass(4, 2.0, 20.0)
-    assert np.allclose(b, [0.0048243434, 0.0192973734, 0.0289460601, 0.0192973734, 0.0048243434], atol=1e-10)
-    assert np.allclose(a, [1, -2.3695130072, 2.3139884144, -1.0546654059, 0.1873794924], atol=1e-10)
+def test_response_follows_from_the_butterworth_coefficients():
+    # 4th order, 2 Hz at 20 Hz.
+    b = [0.0048243434, 0.0192973734, 0.0289460601, 0.0192973734, 0.0048243434]
+    a = [1, -2.3695130072, 2.3139884144, -1.0546654059, 0.1873794924]
+    expected = []
+    for n in range(100):
+        past = sum(a[k] * expected[n - k] for k in range(1, 5) if n >= k)
+        expected.append((b[n] if n < 5 else 0.0) - past)
+    assert np.allclose(lowpass_response(4, 2.0, 20.0, 100), expected, atol=1e-8)
 
 
-@pytest.mark.parametrize("freq,gain", [(0, 1.0), (1, 0.99623), (2, 0.5)])
-def test_filter_gain_and_phase(freq, gain):
-    h = impulse_response(*butter_lowpass(4, 2.0, 50.0))
-    t = np.arange(2000) / 50.0
+@pytest.mark.parametrize("fs", [5.0, 50.0, 1e3, 1e5, 1e6])
+def test_response_passes_a_constant_unchanged_at_any_rate(fs):
+    assert lowpass_response(4, 2.0, fs).sum() == pytest.approx(1.0, abs=1e-9)
+
+
+# At high rates the gain nears that of the analog filter, 1 / (1 + (freq / 2) ** 8).
+@pytest.mark.parametrize(
+    "freq,gain,fs", [(0, 1.0, 50.0), (1, 0.99623, 50.0), (2, 0.5, 50.0), (0, 1.0, 5e3), (1, 0.99611, 5e3), (2, 0.5, 5e3)]
+)
+def test_filter_gain_and_phase(freq, gain, fs):
+    h = lowpass_response(4, 2.0, fs)
+    t = np.arange(int(40 * fs)) / fs
     x = np.sin(2 * np.pi * freq * t) if freq else np.ones_like(t)
     y = filtfilt_block(x, h, True, True, 15)
-    mid = slice(500, 1500)
+    mid = slice(int(10 * fs), int(30 * fs))
     peak = np.max(np.abs(x[mid]))
     assert np.max(np.abs(y[mid])) / peak == pytest.approx(gain, abs=1e-5)
     # zero phase: away from the ends the output is the input scaled by the gain
