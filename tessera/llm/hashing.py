@@ -136,3 +136,16 @@ def run_hashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Hash the runs of words that begin at ``starts`` and reach up to the next one."""
     place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
     return np.add.reduceat(words * _POW[place % BLOCK], starts)
+
+
+def sequence_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hash the sequences of ``hashes`` from each of ``first`` to the one of ``last``, which may overlap."""
+    hashes = mix(hashes)
+    out, going = hashes[first], np.flatnonzero(first < last)
+    at = first[going]
+    while len(going):
+        at = at + 1
+        out[going] = out[going] * np.uint64(_BASE) + hashes[at]
+        more = at < last[going]
+        going, at = going[more], at[more]
+    return mix(out)

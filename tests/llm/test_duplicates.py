@@ -112,6 +112,20 @@ def test_shared_passages_are_found_and_removed(docs, no_docs, texts):
     assert repeated_passages.shared_passages(no_docs).count() == 0
 
 
+def test_first_copy_with_earlier_phrases_is_kept_whole(spark):
+    from tests.llm.conftest import prose
+
+    passage = prose(40, 120)
+    words = passage.split()
+    phrases = f"{prose(41, 30)} {' '.join(words[10:25])} {prose(42, 30)} {' '.join(words[90:105])} {prose(43, 30)}"
+    rows = [(1, phrases), (2, f"{prose(44, 40)} {passage} {prose(45, 40)}"), (3, f"{prose(46, 40)} {passage} {prose(47, 40)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = repeated_passages.shared_passages(docs).cache()
+    assert sorted((r.doc_id, r.first_doc_id, r.repeats) for r in found.collect()) == [(2, 2, False), (3, 2, True)]
+    cleaned = {r.doc_id: r.text for r in repeated_passages.without_repeats(docs, found).collect()}
+    assert cleaned[1] == phrases and cleaned[2] == rows[1][1] and " ".join(words[10:110]) not in cleaned[3]
+
+
 def test_chunks_cover_each_text_and_survive_insertions(spark):
     from tests.llm.conftest import prose
 
