@@ -126,6 +126,15 @@ def test_first_copy_with_earlier_phrases_is_kept_whole(spark):
     assert cleaned[1] == phrases and cleaned[2] == rows[1][1] and " ".join(words[10:110]) not in cleaned[3]
 
 
+def test_common_phrases_in_a_row_are_no_passage(spark):
+    from tests.llm.conftest import prose
+
+    words = prose(50, 200).split()
+    rows = [(k, f"{prose(100 + k, 30)} {' '.join(words[5 * k : 5 * k + 18])} {prose(200 + k, 30)}") for k in range(38)]
+    docs = spark.createDataFrame([*rows, (90, " ".join(words))], "doc_id long, text string")
+    assert repeated_passages.shared_passages(docs).count() == 0
+
+
 def test_chunks_cover_each_text_and_survive_insertions(spark):
     from tests.llm.conftest import prose
 
