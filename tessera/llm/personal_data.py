@@ -40,6 +40,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # Starting inside a run of digits never helps, and would cost quadratic time.
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SCAN = (
     "doc_id long, text_key long, n_email long, n_ip long, n_card long, n_phone long, "
@@ -224,7 +225,7 @@ def _word_spans(text: str, terms: set[int], taken: list[tuple[int, int]]) -> lis
     spans = []
     for i in np.flatnonzero(np.isin(words.view(np.int64), list(terms))):
         start = int(chars[begins[i]])
-        end = start + len(re.match(r"[^\x20\x09-\x0D]+", text[start : start + 4096])[0])
+        end = _WORD.match(text, start).end()
         if not any(a < end and start < b for a, b in taken):
             spans.append((start, end))
     return spans

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, personal_data, quality, url_rules
+from tessera.llm import decontamination, hashing, personal_data, quality, url_rules
 from tests.conftest import duckdb_rows, rows_of
 from tests.llm.conftest import prose
 
@@ -45,6 +45,13 @@ def test_words_that_reveal_a_person_are_marked(spark, no_docs):
     assert personal_data.disclosures(no_docs).count() == 0
 
 
+def test_revealing_words_are_marked_to_their_end():
+    word = "é" + "x" * 9000
+    data = np.frombuffer(word.encode(), np.uint8)
+    term = int(hashing.word_hashes(data, np.array([0, len(data)]))[0].view(np.int64)[0])
+    assert personal_data._word_spans(f"ñ {word} end", {term}, []) == [(2, 2 + len(word))]
+
+
 @pytest.mark.parametrize("held", [4, 40, 1 << 20])
 def test_words_are_counted_once_per_text(docs, texts, monkeypatch, held):
     monkeypatch.setattr(personal_data, "HELD_COUNTS", held)
