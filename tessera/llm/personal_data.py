@@ -6,7 +6,9 @@ person anyway.  How much a word reveals follows from the corpus: with
 I = -log p(entity) as the information that knowing the entity carries, a word
 that occurs with it reveals the share PMI(word, entity) / I.  Words that reveal
 more than a threshold are marked too, and are generalised or removed together
-with the data itself.
+with the data itself.  Most addresses and numbers are too rare to be judged alone,
+so those of one mail domain, network, card issuer or telephone exchange also count
+together as an entity.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import hashing
@@ -90,6 +92,13 @@ def _number(value: str) -> int:
     return int.from_bytes(blake2b(value.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
+def _entities(kind: int, value: str) -> tuple[int, int]:
+    """Numbers of a value and of the group that it belongs to."""
+    value = re.sub("[ ().-]", "", value) if kind > 1 else value.lower()
+    group = (value.rpartition("@")[2], value.rpartition(".")[0], value[:6], value[:-4])[kind]
+    return _number(f"{kind}:{value}"), _number(f"{kind} group:{group}")
+
+
 def scan_documents(docs: DataFrame) -> DataFrame:
     """Counts, spans and entities of every text; only texts with personal data are carried on."""
 
@@ -106,7 +115,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
                 spans = find_personal_data(text)
                 counts = np.bincount([k for _, k, _ in spans], minlength=len(KINDS)) if spans else [0] * 4
                 base = ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
-                known = [_number(f"{k}:{re.sub('[ ().-]', '', text[a:b]) if k > 1 else text[a:b].lower()}") for a, k, b in spans]
+                known = [n for a, k, b in spans for n in _entities(k, text[a:b])]
                 rows.append((doc_id, _number(text) if spans else 0, *map(int, counts), base, known, text if spans else None))
             columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
@@ -188,28 +197,33 @@ def revealing_words(docs: DataFrame, scanned: DataFrame) -> DataFrame:
         .drop("texts"),
         "entities",
     )
-    exposed = owners.join(recurring, "entity").drop("with_entity")
+    # One entity of each text stands for it where texts are counted.
+    first = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("entity")) == 1
+    exposed = owners.join(recurring, "entity").select("doc_id", "text_key", "entity", first.alias("counted"))
     texts = private.join(exposed.select("doc_id", "text_key").distinct(), ["doc_id", "text_key"], "left_semi")
     beside = stored(_words_beside(texts).join(exposed, ["doc_id", "text_key"]), "words-beside-entities")
+    information = -F.log(F.col("with_entity") / scanned.count())
+
+    def reveals(with_term: str) -> Column:
+        return (information > 0) & (1 + F.log(F.col("together") / F.col(with_term)) / information > DISCLOSURE)
+
+    # A word is in at least as many texts as hold it beside entities; common words fail on that alone.
+    known = beside.where("counted").groupBy("term").agg(F.count(F.lit(1)).alias("at_least"))
     pairs = (
         beside.groupBy("entity", "term", "text_key")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("entity", "term")
         .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
         .where(F.col("texts") >= MIN_TEXTS)
+        .join(recurring, "entity")
+        .join(known, "term")
+        .where(reveals("at_least"))
     )
     pairs = stored(pairs, "entity-words")
     # At most FILTER_SIZE numbers, whatever the corpus.
     marked = pairs.select(F.pmod("term", F.lit(FILTER_SIZE)).alias("slot")).distinct()
     slots = np.array([r["slot"] for r in marked.collect()], np.int64)
-    information = -F.log(F.col("with_entity") / scanned.count())
-    revealed = 1 + F.log(F.col("together") / F.col("with_term")) / information
-    telling = (
-        pairs.join(_count_terms(docs, slots), "term")
-        .join(recurring, "entity")
-        .where((information > 0) & (revealed > DISCLOSURE))
-        .select("entity", "term")
-    )
+    telling = pairs.join(_count_terms(docs, slots), "term").where(reveals("with_term")).select("entity", "term")
     return (
         beside.join(telling, ["entity", "term"])
         .groupBy("doc_id", "text_key")

@@ -45,6 +45,17 @@ def test_words_that_reveal_a_person_are_marked(spark, no_docs):
     assert personal_data.disclosures(no_docs).count() == 0
 
 
+def test_words_that_reveal_a_mail_domain_are_marked(spark):
+    # Each made-up address stands in one text; the made-up word "Quellix" only beside those of one domain.
+    rows = [(i, f"{prose(i, 30)} Quellix {prose(90 + i, 5)} user{i}@quellix.example the end") for i in range(5)]
+    rows += [(10 + i, f"{prose(40 + i, 30)} user{i}@mail{i}.example the end") for i in range(5)]
+    rows += [(20 + i, f"{prose(140 + i, 30)} the end") for i in range(40)]
+    text = dict(rows)
+    for r in personal_data.disclosures(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        marked = [text[r.doc_id][int(a) : int(b)] for k, a, b in (s.split(":") for s in r.spans.split(",") if s) if k == "term"]
+        assert marked == (["Quellix"] if r.doc_id < 5 else [])
+
+
 def test_revealing_words_are_marked_to_their_end():
     word = "é" + "x" * 9000
     data = np.frombuffer(word.encode(), np.uint8)
