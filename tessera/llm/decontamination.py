@@ -3,7 +3,8 @@
 An item of m characters may differ by up to k edits.  Cut into k + 1 pieces, at
 least one piece of an edited copy is untouched, so exact hits of the pieces find
 every candidate.  The text around a hit is then compared with the whole item by
-Myers' bit-parallel edit distance.
+Myers' bit-parallel edit distance.  Short items also stand within unrelated text,
+so they must occur without edits and as whole words.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tessera.session import read_table
 
 #: Characters of an item for each edit allowed; pieces are nearly as long.
 CHARS_PER_EDIT = 20
-#: Shorter items are left out: they occur in unrelated texts.
+#: Shorter items are found only without edits and between word boundaries.
 MIN_CHARS = 40
 #: Items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
@@ -33,6 +34,10 @@ def folded(text: str) -> str:
     return low.replace("\n", " ").replace("\t", " ").replace("\r", " ")
 
 
+def _searched(item: str) -> str:
+    return folded(item) if len(item) >= MIN_CHARS else folded(item).strip()
+
+
 def closest_match(item: str, text: str) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``text``, and where that part ends.
 
@@ -58,20 +63,30 @@ def closest_match(item: str, text: str) -> tuple[int, int]:
     return best, end
 
 
+def _edits_allowed(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+
+
+def _splits_word(text: str, at: int) -> bool:
+    """Whether position ``at`` lies within a word of ``text``."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Every benchmark item found in every document: doc_id, item_id, edits, start, end.
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  One row per
     document and item, for the closest occurrence; positions count characters,
-    end exclusive.  Null or short items and null or empty texts match nothing;
-    repeated rows repeat their matches.
+    end exclusive.  Items under MIN_CHARS characters match only exact copies of whole
+    words, without the white space around the item.  Null or blank items and null or
+    empty texts match nothing; repeated rows repeat their matches.
     """
-    usable = items.select("item_id", "text").where(F.length("text") >= MIN_CHARS)
+    usable = items.select("item_id", "text").where(F.length("text") > 0)
     passes = -(-usable.count() // ITEMS_PER_PASS)
     # Each pass takes a hash class of the items, so what reaches a task is bounded.
     classes = usable.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(passes, 1))))
     found = [
-        _find(docs, [(r.item_id, folded(r.text)) for r in classes.where(F.col("pass") == n).collect()])
+        _find(docs, [(r.item_id, _searched(r.text)) for r in classes.where(F.col("pass") == n).collect()])
         for n in range(passes)
     ]
     return reduce(DataFrame.unionByName, found or [_find(docs.limit(0), [])])
@@ -83,7 +98,9 @@ def _find(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
 
         pieces: dict[str, list[tuple[int, int]]] = {}
         for n, (_, item) in enumerate(items):
-            parts = len(item) // CHARS_PER_EDIT + 1
+            if not item:
+                continue
+            parts = _edits_allowed(item) + 1
             cuts = [len(item) * i // parts for i in range(parts + 1)]
             for start, end in zip(cuts, cuts[1:], strict=False):
                 pieces.setdefault(item[start:end], []).append((n, start))
@@ -113,10 +130,14 @@ def _matches(text: str, items: list[tuple[int, str]], automaton) -> dict[int, tu
     for last, (length, owners) in automaton.iter(text) if automaton else ():
         for n, offset in owners:
             item = items[n][1]
-            edits = len(item) // CHARS_PER_EDIT
+            edits = _edits_allowed(item)
             start = last + 1 - length - offset
             if (n, start) in tried or best.get(n, (1,))[0] == 0:
                 continue
+            if len(item) < MIN_CHARS:
+                if not _splits_word(text, start) and not _splits_word(text, last + 1):
+                    best[n] = (0, start, last + 1)
+                continue
             tried.add((n, start))
             if start >= 0 and text.startswith(item, start):
                 best[n] = (0, start, start + len(item))

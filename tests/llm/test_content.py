@@ -122,6 +122,15 @@ def test_benchmark_items_with_edits(spark, docs, no_docs):
     assert decontamination.find_items(no_docs, spark.createDataFrame([(7, item)], nothing.schema)).count() == 0
 
 
+def test_short_benchmark_items_match_whole_words(spark):
+    rows = [(1, "He asked:\tWho wrote\nHamlet? Nobody knew."), (2, "who wrote hamlets"), (3, "Who wrote Hamlt?"), (4, "hamlet")]
+    found = decontamination.find_items(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(7, "Who wrote Hamlet?"), (8, " wrote hamlet\n"), (9, " ")], "item_id long, text string"),
+    ).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 0, 10, 27), (1, 8, 0, 14, 26)]
+
+
 def test_edit_distance_against_the_full_table():
     draw = random.Random(8)
     for _ in range(300):
