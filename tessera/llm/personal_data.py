@@ -74,7 +74,8 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     """Spans (start, kind number, end) in ``text``, in order; positions count characters."""
     spans = [(a, 0, b) for a, b in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        parts = (part.lstrip("0") or "0" for part in m[0].split("."))
+        if all(len(part) < 4 and int(part) <= 255 for part in parts):
             spans.append((m.start(), 1, m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 14:

@@ -27,15 +27,33 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
-def byte_length_counter(ranks: bytes) -> Callable[[Sequence[str]], list[int]]:
-    """A function from texts to their numbers of byte-level tokens."""
+#: White space in a row from which on it is encoded apart, as matching BYTE_PATTERN would exhaust the stack.
+LONG_BLANK = 10_000
+
+
+def byte_length_counter(ranks: bytes, long_blank: int = LONG_BLANK) -> Callable[[Sequence[str]], list[int]]:
+    """A function from texts to their numbers of byte-level tokens, exact for texts of any kind."""
     import tiktoken
 
     merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding(
-        "byte-level", pat_str=BYTE_PATTERN, mergeable_ranks=merges, special_tokens={}
-    )
-    return lambda texts: [len(encoding.encode_ordinary(t)) for t in texts]
+    whole = tiktoken.Encoding("byte-level", pat_str=BYTE_PATTERN, mergeable_ranks=merges, special_tokens={})
+    blank = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
+    # The control characters 28 to 31 are white space to Python, but not to the vocabulary.
+    space = r"[^\S\x1c-\x1f]"
+    runs = re.compile(f"(?<!{space}){space}{{{long_blank},}}")
+
+    def length(text: str) -> int:
+        total, at = 0, 0
+        if len(text) >= long_blank:
+            for run in runs.finditer(text):
+                # The last character of a run goes with the word after it.
+                end = run.end() - (run.end() < len(text))
+                total += len(whole.encode_ordinary(text[at : run.start()]))
+                total += len(blank.encode_ordinary(text[run.start() : end]))
+                at = end
+        return total + len(whole.encode_ordinary(text[at:]))
+
+    return lambda texts: [length(t) for t in texts]
 
 
 #: Ends a word in the ranks below; words that hold it themselves take the slow way.

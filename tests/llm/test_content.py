@@ -15,17 +15,48 @@ from tests.conftest import duckdb_rows, rows_of
 from tests.llm.conftest import prose
 
 
+def plain_personal_data(text: str) -> list[tuple[int, int, int]]:
+    """One plain pattern per kind, with the failing matches dropped."""
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    patterns = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda m: True),
+        (r"[0-9]+(?:\.[0-9]+){3}", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9](?:[ -]?[0-9])+", lambda m: 14 <= len(d := re.sub("[ -]", "", m)) <= 19 and luhn(d)),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    ]
+    return sorted((m.start(), k, m.end()) for k, (p, ok) in enumerate(patterns) for m in re.finditer(p, text) if ok(m[0]))
+
+
 def test_personal_data_patterns():
     # All addresses and numbers are made up.
-    text = "Ask ann.b@mail.example or +49 (30) 1234-567. é 10.0.0.256 10.0.0.7, 4111 1111 1111 1111 4111111111111112 @x.y a@b"
+    text = "Ask ann.b@mail.example or +49 (30) 1234-567. é 10.0.0.256 10.0.0.7, 4111 1111 1111 1111, 4111111111111112 @x.y a@b"
     kinds = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.find_personal_data(text)]
     assert kinds == [
         ("email", "ann.b@mail.example"),
         ("phone", "+49 (30) 1234-567"),
         ("ip", "10.0.0.7"),
-    ] or ("card", "4111 1111 1111 1111") in kinds
+        ("card", "4111 1111 1111 1111"),
+    ]
+    draw = random.Random(3)
+    found = 0
+    for letters in ("0127.", "a1@.-é ", "0 14-", "+12 ()-.5", "+1a@.%0 -é"):
+        for _ in range(3000):
+            text = "".join(draw.choice(letters) for _ in range(draw.randint(0, 60)))
+            expected = plain_personal_data(text)
+            assert personal_data.find_personal_data(text) == expected
+            found += len(expected)
+    assert found > 500
+
+
+def test_long_runs_of_one_character_are_read():
     assert personal_data.find_personal_data("x" * 200_000 + "@a") == []
     assert personal_data.find_personal_data("1" * 200_000) == []
+    zeros = "0" * 5000
+    assert personal_data.find_personal_data(f"{zeros}.0.0.1 {zeros}1.2.3.{zeros}") == [(0, 1, 5006), (5007, 1, 15013)]
+    assert personal_data.find_personal_data(f"{zeros}256.0.0.1 1.2.3.{'9' * 5000}") == []
 
 
 def test_words_that_reveal_a_person_are_marked(spark, no_docs):

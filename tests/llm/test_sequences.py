@@ -65,6 +65,18 @@ def test_closest_filling_is_the_best_subset():
         assert all(used <= counts[n] for n, used in chosen)
 
 
+def test_long_blanks_are_counted_as_short_ones():
+    ranks = tokenizers.vocabulary("byte_bpe_50k.tiktoken")
+    whole, cut = tokenizers.byte_length_counter(ranks), tokenizers.byte_length_counter(ranks, long_blank=3)
+    draw = random.Random(6)
+    texts = ["".join(draw.choice(" \n\t\x1c\u2003ab1.") * draw.randint(1, 6) for _ in range(12)) for _ in range(2000)]
+    assert cut(texts) == whole(texts)
+    blanks = [f"{a}{c * 1_000_000}{b}" for c in " \n" for a, b in (("", ""), ("a", ""), ("a", "b"), ("", "1"))]
+    shorter = [t.replace(" " * 999_000, "").replace("\n" * 999_000, "") for t in blanks]
+    # This vocabulary has no token of several spaces, and one of two line breaks.
+    assert whole(blanks) == [n + (999_000 if " " in t else 499_500) for n, t in zip(whole(shorter), blanks, strict=True)]
+
+
 def test_token_totals_for_every_limit(docs, no_docs, texts):
     lengths = tokenizers.byte_length_counter(tokenizers.vocabulary("byte_bpe_50k.tiktoken"))([t or "" for _, t in texts])
     limits = token_counts.context_limits(token_counts.length_histogram(docs)).cache()
