@@ -1,7 +1,7 @@
 """Ingest integer CSV files as they land in a folder, each exactly once.
 
-Each landed file is read whole (one row per file, ``wholetext``), split into
-its lines with their numbers, and validated exactly as the batch ingest does.
+Landed files are read line by line, a large one by many tasks, and validated
+exactly as the batch ingest does.
 Every batch is written to its own ``batch`` partition of the lookup-clustered
 table (and of the rejected-lines table) with dynamic partition overwrite; the
 file source assigns files to batches in its checkpoint, so a replayed batch
@@ -10,31 +10,15 @@ holds the same files and rewrites the same partition.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources import integer_csv as icsv
+from tessera.sources.text_lines import LINE_OPTIONS, numbered_lines, relative_name, scanned_lines
 from tessera.streaming.engine import drain, file_stream, overwrite_partitions, read_or_empty
 
 
-def _relative_name(source: str) -> Column:
-    root = re.escape(source.rstrip("/"))
-    return F.regexp_extract(F.col("_metadata.file_path"), root + "/(.*)$", 1)
-
-
-def file_lines(files: DataFrame, name: Column) -> DataFrame:
-    """Split whole-file rows into (file_name, line_no, line); a final line break ends the
-    last line rather than starting an empty one."""
-    text = F.col("value")
-    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
-    return files.select(
-        name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
-    ).select("file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def run(
     spark: SparkSession,
     source: str,
@@ -52,15 +36,13 @@ def run(
     if name_column:
         fields.append(T.StructField(name_column, T.StringType()))
     stream = file_stream(
-        spark, source, T.StructType(fields), fmt="text", files_per_batch=files_per_batch, wholetext="true"
+        spark, source, T.StructType(fields), fmt="text", files_per_batch=files_per_batch, **LINE_OPTIONS
     )
-    name = F.col(name_column) if name_column else _relative_name(source)
-    stream = stream.select("value", name.alias("_name"))
+    stream = scanned_lines(stream, F.col(name_column) if name_column else relative_name(source))
     table, rejected = f"{state}/table", f"{state}/rejected"
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        lines = file_lines(batch, F.col("_name"))
-        classified = icsv.classify_lines(lines)
+        classified = icsv.classify_lines(numbered_lines(batch))
         rows = icsv.valid_rows(classified).withColumn("batch", F.lit(int(epoch)))
         icsv.write_lookup_table(rows, table, mode="overwrite", partition_by=("batch",))
         bad = icsv.rejected_rows(classified).withColumn("batch", F.lit(int(epoch)))

@@ -100,7 +100,7 @@ def test_csv_round_trip_with_bom_and_quotes(spark):
                 with open(os.path.join(root, name), "rb") as fh:
                     heads.append(fh.read(3))
     assert heads and all(h == b"\xef\xbb\xbf" for h in heads)
-    back = read_csv(spark, path, schema)
+    back = read_csv(spark, path, schema, line_breaks=True)
     assert sorted(back.collect()) == sorted(df.collect())
 
 
