@@ -4,11 +4,11 @@ low-pass filtering, step-peak detection and gait metrics.
 Recordings can be very long (one may hold a large share of all samples), so
 nothing here groups a whole recording into one task.  Samples get a dense
 position ``idx`` per recording (see :mod:`tessera.operators.ordering`) and are
-cut into chunks of ``CHUNK_ROWS`` positions.  Each chunk is processed together
-with a halo of neighbouring samples long enough that its results equal those
-of the whole series:
+cut into chunks of ``CHUNK_ROWS`` positions, whose results equal those of the
+whole series:
 
-* filtering uses a halo as long as the filter's truncated impulse response;
+* filtering hands the filter's state, a few numbers, from chunk to chunk, so no
+  sample is copied at any sampling rate;
 * peak candidates need only one neighbouring sample per side: runs strictly
   inside a chunk are tested there, and runs touching a chunk end are joined
   with their continuations in the neighbouring chunks on a small table of run
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.filters import PAD_FACTOR, filtfilt_block, lowpass_response, response_length
+from tessera.functions.filters import Lowpass
 from tessera.operators.ordering import dense_index_within
 from tessera.session import checkpointed
 
@@ -90,54 +90,67 @@ def sampling_rates_indexed(indexed: DataFrame) -> DataFrame:
 
 
 @functools.lru_cache(maxsize=64)
-def _response(fs: float, size: int) -> np.ndarray:
-    return lowpass_response(FILTER_ORDER, CUTOFF_HZ, fs, size)
+def _filter(fs: float) -> Lowpass:
+    return Lowpass(FILTER_ORDER, CUTOFF_HZ, fs)
 
 
-@F.pandas_udf(T.LongType())
-def _halo_rows(fs: pd.Series) -> pd.Series:
-    return fs.map(
-        lambda v: None if v is None or np.isnan(v) or v <= 2 * CUTOFF_HZ
-        else response_length(FILTER_ORDER, CUTOFF_HZ, float(v)) + 1
-    ).astype("Int64")
+_ENDS = "recording_id long, chunk long, fs double, size long, first double, last double, forward array<double>, backward array<double>"
+_STATES = "recording_id long, chunk long, before array<double>, after array<double>"
 
 
-CARRIED = ["recording_id", "line_no", "idx", "time_s", "acc_x", "acc_y", "acc_z", "magnitude"]
-
-FILTERED_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("idx", T.LongType()),
-        T.StructField("time_s", T.DoubleType()),
-        T.StructField("acc_x", T.DoubleType()),
-        T.StructField("acc_y", T.DoubleType()),
-        T.StructField("acc_z", T.DoubleType()),
-        T.StructField("magnitude", T.DoubleType()),
-        T.StructField("fs", T.DoubleType()),
-        T.StructField("n_samples", T.LongType()),
-        T.StructField("filtered", T.DoubleType()),
-    ]
-)
+def _numbers(state: np.ndarray) -> np.ndarray:
+    """A state as an array of doubles, real and imaginary parts by turns."""
+    return state.astype(np.complex128).view(np.float64)
 
 
-def _filter_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+def _chunk_ends(pdf: pd.DataFrame) -> pd.DataFrame:
+    """What one chunk on its own passes on to later and to earlier chunks."""
     pdf = pdf.sort_values("idx")
-    fs = float(pdf["fs"].iat[0])
-    n = int(pdf["n_samples"].iat[0])
-    chunk = int(pdf["chunk"].iat[0])
-    size = int(pdf["chunk_rows"].iat[0])
-    pad = PAD_FACTOR * (FILTER_ORDER + 1)
-    # No more of the response than the chunk is long.
-    h = _response(fs, min(response_length(FILTER_ORDER, CUTOFF_HZ, fs), len(pdf) + 2 * pad))
-    idx = pdf["idx"].to_numpy()
-    y = filtfilt_block(pdf["magnitude"].to_numpy(dtype="float64"), h, idx[0] == 0, idx[-1] == n - 1, pad)
-    home = (idx // size) == chunk
-    out = pdf.loc[home, [*CARRIED, "fs", "n_samples"]].copy()
-    out["filtered"] = y[home]
+    first = pdf.iloc[0]
+    lowpass = _filter(first["fs"])
+    x = lowpass.extended(
+        pdf["magnitude"].to_numpy(), first["idx"] == 0, pdf["idx"].iat[-1] == first["n_samples"] - 1
+    )
+    y = lowpass.run(x)
+    forward, backward = lowpass.state_after(x), lowpass.state_after(y[::-1])
+    ends = (int(first["recording_id"]), int(first["chunk"]), first["fs"], len(x), x[0], y[-1])
+    return pd.DataFrame([(*ends, _numbers(forward), _numbers(backward))])
+
+
+def _chunk_states(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The states between the chunks of one recording, from one row per chunk.
+
+    The first chunk has none before it and the last none after it.
+    """
+    pdf = pdf.sort_values("chunk")
+    lowpass = _filter(pdf["fs"].iat[0])
+    forward, backward = (np.stack(pdf[c]).view(np.complex128) for c in ("forward", "backward"))
+    sizes = pdf["size"].tolist()
+    before = [lowpass.steady(pdf["first"].iat[0])]
+    for size, own in zip(sizes, forward, strict=True):
+        before.append(lowpass.carried(before[-1], size) + own)
+    after = [lowpass.steady(pdf["last"].iat[-1] + lowpass.echo(before[-2], sizes[-1])[0])]
+    for size, own, state in zip(sizes[::-1], backward[::-1], before[-2::-1], strict=True):
+        after.append(lowpass.carried(after[-1], size) + own + lowpass.echo(state, size)[1])
+    out = pdf[["recording_id", "chunk"]].copy()
+    out["before"] = [None, *map(_numbers, before[1:-1])]
+    out["after"] = [*map(_numbers, after[-2:0:-1]), None]
     return out
 
 
+def _filter_chunk(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
+    """Filter one chunk; recordings of a single one have no ``states``."""
+    if pdf.empty:
+        return pdf.assign(filtered=0.0).drop(columns="chunk")
+    pdf = pdf.sort_values("idx")
+    before, after = (
+        None if states.empty or states[c].iat[0] is None else np.array(states[c].iat[0]).view(np.complex128)
+        for c in ("before", "after")
+    )
+    filtered = _filter(pdf["fs"].iat[0]).zero_phase(pdf["magnitude"].to_numpy(), before, after)
+    return pdf.assign(filtered=filtered).drop(columns="chunk")
+
+
 def with_halo_chunks(rows: DataFrame, halo_col: str, n_col: str, chunk_rows: int) -> DataFrame:
     """Repeat each row into every chunk of ``chunk_rows`` positions whose
     [start - halo, end + halo) covers it; adds ``chunk`` and ``chunk_rows``."""
@@ -167,25 +180,38 @@ def indexed_samples(samples: DataFrame) -> DataFrame:
 def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``filtered``: zero-phase 4th-order Butterworth low-pass (2 Hz) of the magnitude.
 
-    ``samples`` are clean samples with ``idx``; ``rates`` comes from
-    :func:`sampling_rates`.  Recordings of 15 samples or fewer pass unchanged;
-    recordings without a rate above 4 Hz get NULL.  The sample columns travel
-    through the chunk groups, so no join back to the samples is needed.
+    ``samples`` are clean samples with ``idx``, and all their columns are kept;
+    ``rates`` comes from :func:`sampling_rates` and adds ``fs`` and ``n_samples``.
+    Recordings of 15 samples or fewer pass unchanged; recordings without a rate
+    above 4 Hz get NULL.  Chunks hold ``chunk_rows`` samples, the last one of a
+    recording up to twice as many.
     """
-    pad = PAD_FACTOR * (FILTER_ORDER + 1)
-    params = rates.select("recording_id", "n_samples", "fs").withColumn("_halo", _halo_rows("fs"))
-    rows = samples.join(params, "recording_id")
-    ok_rate = F.col("fs").isNotNull() & (F.col("fs") > 2 * CUTOFF_HZ)
-    passthrough = rows.where(~ok_rate | (F.col("n_samples") <= pad)).withColumn(
-        "filtered", F.when(ok_rate, F.col("magnitude"))
+    pad = 3 * (FILTER_ORDER + 1)
+    rows = samples.join(rates.select("recording_id", "n_samples", "fs"), "recording_id")
+    has_rate = F.coalesce(F.col("fs") > 2 * CUTOFF_HZ, F.lit(False))
+    unchanged = rows.where(~has_rate | (F.col("n_samples") <= pad)).withColumn(
+        "filtered", F.when(has_rate, F.col("magnitude"))
+    )
+    size = max(chunk_rows, pad + 1)
+    last = F.greatest(F.lit(0), F.floor(F.col("n_samples") / size) - 1)
+    chunk = F.least(F.floor(F.col("idx") / size), last).cast("long")
+    chunked = rows.where(has_rate & (F.col("n_samples") > pad)).withColumn("chunk", chunk)
+    long_ones = chunked.where(F.col("n_samples") >= 2 * size)
+    ends = _by_chunk(long_ones.select("recording_id", "chunk", "idx", "magnitude", "fs", "n_samples"))
+    states = (
+        ends.groupBy("recording_id", "chunk")
+        .applyInPandas(_chunk_ends, _ENDS)
+        .groupBy("recording_id")
+        .applyInPandas(_chunk_states, _STATES)
     )
-    long_rows = rows.where(ok_rate & (F.col("n_samples") > pad))
-    chunked = with_halo_chunks(long_rows, "_halo", "n_samples", chunk_rows).select(
-        *CARRIED, "fs", "n_samples", "chunk", "chunk_rows"
+    schema = T.StructType([*rows.schema.fields, T.StructField("filtered", T.DoubleType())])
+    filtered = (
+        _by_chunk(chunked)
+        .groupBy("recording_id", "chunk")
+        .cogroup(states.groupBy("recording_id", "chunk"))
+        .applyInPandas(_filter_chunk, schema)
     )
-    filtered = _by_chunk(chunked).groupBy("recording_id", "chunk").applyInPandas(_filter_chunk, FILTERED_SCHEMA)
-    cols = [*CARRIED, "fs", "n_samples", "filtered"]
-    return passthrough.select(*cols).unionByName(filtered.select(*cols))
+    return unchanged.unionByName(filtered)
 
 
 # --- step peaks ---------------------------------------------------------------------

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.functions.filters import filtfilt_block, lowpass_response
+from tessera.functions.filters import Lowpass, lowpass_response
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
 
@@ -35,10 +35,9 @@ def test_response_passes_a_constant_unchanged_at_any_rate(fs):
     "freq,gain,fs", [(0, 1.0, 50.0), (1, 0.99623, 50.0), (2, 0.5, 50.0), (0, 1.0, 5e3), (1, 0.99611, 5e3), (2, 0.5, 5e3)]
 )
 def test_filter_gain_and_phase(freq, gain, fs):
-    h = lowpass_response(4, 2.0, fs)
     t = np.arange(int(40 * fs)) / fs
     x = np.sin(2 * np.pi * freq * t) if freq else np.ones_like(t)
-    y = filtfilt_block(x, h, True, True, 15)
+    y = Lowpass(4, 2.0, fs).zero_phase(x)
     mid = slice(int(10 * fs), int(30 * fs))
     peak = np.max(np.abs(x[mid]))
     assert np.max(np.abs(y[mid])) / peak == pytest.approx(gain, abs=1e-5)
@@ -213,5 +212,16 @@ def test_a_long_recording_is_dealt_by_chunk(spark):
         plan = sig.lowpass(samples, sig.sampling_rates_indexed(samples))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    after = plan[plan.index("FlatMapGroupsInPandas") :]
+    after = plan[plan.index("FlatMapCoGroupsInPandas") :]
     assert "chunk" in after[after.index("Exchange hashpartitioning") :].split("\n")[0]
+
+
+def test_chunks_much_shorter_than_the_response(spark):
+    """At 2 kHz the filter remembers about 7,000 samples; states stand in for them."""
+    samples = _recording(spark, 1, _walk(5000, 2000.0, 4), 2000.0)
+    samples = samples.withColumn("idx", F.col("line_no") - 1).withColumn("note", F.lit("kept"))
+    rates = spark.createDataFrame([(1, 5000, 2000.0)], "recording_id long, n_samples long, fs double")
+    whole = Lowpass(4, 2.0, 2000.0).zero_phase(np.array([r.magnitude for r in samples.orderBy("idx").collect()]))
+    found = sig.lowpass(samples, rates, chunk_rows=90).orderBy("idx").collect()
+    assert len(found) == 5000 and {r.note for r in found} == {"kept"}
+    assert np.allclose([r.filtered for r in found], whole, atol=1e-9, rtol=0)
