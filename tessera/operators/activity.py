@@ -1,10 +1,7 @@
 """Activity labels for accelerometer samples, row-count windows, and a forest classifier.
 
-Labelling is a range join (start_s <= time_s < end_s).  To keep it an
-equi-join that spreads a long recording over many tasks, intervals are
-repeated into the fixed time buckets they overlap and samples are matched
-within their own bucket; the winning interval per sample is then chosen in the
-partitions the join already produced.
+Overlapping annotations first become segments with one label each (see
+:mod:`tessera.operators.intervals`), in which the samples' times are looked up.
 """
 
 from __future__ import annotations
@@ -12,61 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.intervals import label_at, winning_segments
 from tessera.operators.ordering import dense_index_within
 from tessera.operators.sampling import exact_split
 from tessera.operators.signal import CHUNK_ROWS
 
-BUCKET_SECONDS = 60.0
 UNKNOWN = "unknown"
 SIGNALS = [("x", "acc_x"), ("y", "acc_y"), ("z", "acc_z"), ("m", "magnitude"), ("f", "filtered")]
 STATS = ["mean", "std", "min", "max", "var"]
 FEATURE_COLUMNS = [f"{p}_{s}" for p, _ in SIGNALS for s in STATS]
 
 
-def _bucket(t):
-    """The time bucket of ``t``; times too far out for a whole number share the last one."""
-    far = F.lit(9e18)
-    return F.floor(F.greatest(-far, F.least(far, t / F.lit(BUCKET_SECONDS))))
-
-
 def label_samples_of(samples: DataFrame, intervals: DataFrame) -> DataFrame:
     """Label each sample with the covering interval's label (highest priority, then the
     larger interval_id), or 'unknown'.
 
-    ``samples``: recording_id, line_no, time_s (+ any columns, kept).  ``intervals``:
-    interval_id, recording_id, start_s, end_s (NULL = open), label, priority; copies
-    of an interval count once and intervals with end_s <= start_s cover nothing.
+    ``samples``: recording_id, time_s (+ any columns, kept).  ``intervals``: as for
+    :func:`tessera.operators.intervals.winning_segments`.
     """
-    s = samples.withColumn("bucket", _bucket(F.col("time_s")))
-    iv = intervals.dropDuplicates(["interval_id"]).where(F.col("end_s").isNull() | (F.col("end_s") > F.col("start_s")))
-    # an interval goes to the buckets that hold samples, so neither an open end nor
-    # a stray time makes more of them
-    reached = (F.col("bucket") >= _bucket(F.col("start_s"))) & (
-        F.col("end_s").isNull() | (F.col("bucket") <= _bucket(F.col("end_s")))
-    )
-    iv = (
-        s.select("recording_id", "bucket")
-        .distinct()
-        .join(iv, "recording_id")
-        .where(reached)
-        .select("recording_id", "bucket", "interval_id", "start_s", "end_s", "label", "priority")
-    )
-    covers = (F.col("start_s") <= F.col("time_s")) & (
-        F.col("end_s").isNull() | (F.col("time_s") < F.col("end_s"))
-    )
-    joined = s.join(iv, ["recording_id", "bucket"], "left").withColumn(
-        "_hit", F.when(covers, F.struct("priority", "interval_id", "label"))
-    )
-    keep = [c for c in samples.columns if c not in ("recording_id", "line_no")]
-    best = joined.groupBy("recording_id", "bucket", "line_no").agg(
-        F.max("_hit").alias("_best"), *[F.first(c).alias(c) for c in keep]
-    )
-    return best.select(
-        "recording_id",
-        "line_no",
-        *keep,
-        F.coalesce(F.col("_best.label"), F.lit(UNKNOWN)).alias("activity"),
-    )
+    return label_at(samples, winning_segments(intervals), "activity", UNKNOWN)
 
 
 def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:

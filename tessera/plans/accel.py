@@ -51,10 +51,19 @@ def _labels(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     return act.label_samples_of(rows, read_table(spark, data_dir, "activity_intervals"))
 
 
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_labelled(spark: SparkSession, data_dir: str) -> Prepared:
+    """As :func:`prepare`, with the ``activity`` of every sample.
+
+    Samples are labelled before they are filtered, so that they are filtered once.
+    """
     prep = prepare(spark, data_dir)
-    labelled = _labels(spark, data_dir, prep.filtered.drop("idx", "fs", "n_samples"))
-    return act.window_stats(act.window_rows(labelled, prep.rates))
+    labelled = _labels(spark, data_dir, prep.samples)
+    return Prepared(labelled, prep.rates, sig.lowpass(labelled, prep.rates))
+
+
+def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    prep = prepare_labelled(spark, data_dir)
+    return act.window_stats(act.window_rows(prep.filtered.drop("idx", "fs", "n_samples"), prep.rates))
 
 
 # --- jobs over a folder of tables -------------------------------------------------
