@@ -13,10 +13,10 @@ whole series:
   inside a chunk are tested there, and runs touching a chunk end are joined
   with their continuations in the neighbouring chunks on a small table of run
   pieces before they are tested;
-* peak thinning is greedy and cannot be cut at arbitrary points, but two
-  candidates at least the minimum distance apart never interact, so the
-  candidates are grouped into clusters at such gaps and each cluster is thinned
-  on its own.
+* peak thinning goes from the highest peak down, but only peaks within the
+  minimum distance of one another interact.  A chunk settles all peaks that do
+  not hang on ones out of its sight, and repeats this with what its neighbours
+  have settled until no peak is left open.
 """
 
 from __future__ import annotations
@@ -297,43 +297,55 @@ def _runs_of_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
-PEAK_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.LongType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("idx", T.LongType()),
-        T.StructField("time_s", T.DoubleType()),
-        T.StructField("height", T.DoubleType()),
-    ]
-)
+#: What thinning has decided about a candidate.
+_OPEN, _DROPPED, _KEPT = -1, 0, 1
+#: Minimum distances that a chunk of candidates sees beyond its own ends.
+SIGHT = 32
 
 
-def _thin_clusters(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy thinning of every cluster in the group (clusters never interact)."""
-    keep = np.zeros(len(pdf), dtype=bool)
-    pdf = pdf.reset_index(drop=True)
-    for _, cluster in pdf.groupby("cluster", sort=False):
-        keep[_thin_positions(cluster)] = True
-    return pdf.loc[keep, ["recording_id", "line_no", "idx", "time_s", "height"]]
-
-
-def _thin_positions(pdf: pd.DataFrame) -> list[int]:
-    """Row labels of the peaks kept in one cluster."""
-    dist = int(pdf["distance"].iat[0])
-    if len(pdf) == 1:
-        return [pdf.index[0]]
-    order = pdf.sort_values(["height", "idx"], ascending=[False, False])
-    kept: list[int] = []  # sorted positions of kept peaks
-    labels: list[int] = []
-    for label, i in zip(order.index, order["idx"].to_numpy()):
-        i = int(i)
-        at = bisect.bisect_left(kept, i)
-        near_left = at > 0 and i - kept[at - 1] < dist
-        near_right = at < len(kept) and kept[at] - i < dist
-        if not (near_left or near_right):
-            kept.insert(at, i)
-            labels.append(label)
-    return labels
+def _settle_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Decide the chunk's own candidates as far as those in sight allow.
+
+    From the highest down, a candidate is dropped if a kept one is nearer than the
+    minimum distance, and kept if none of the higher ones that near can be.
+    """
+    pdf = pdf.sort_values("idx", ignore_index=True)
+    idx, state = pdf["idx"].tolist(), pdf["state"].tolist()
+    distance = int(pdf["distance"].iat[0])
+    size, chunk = int(pdf["span"].iat[0]), int(pdf["chunk"].iat[0])
+    start, end = chunk * size - SIGHT * distance, (chunk + 1) * size + SIGHT * distance
+    order = np.lexsort((-pdf["idx"], -pdf["height"]))
+    rank = np.argsort(order).tolist()
+    for at in order.tolist():
+        if state[at] != _OPEN:
+            continue
+        first = bisect.bisect_right(idx, idx[at] - distance)
+        higher = {state[i] for i in range(first, bisect.bisect_left(idx, idx[at] + distance)) if rank[i] < rank[at]}
+        sees_all = (start <= 0 or idx[at] - distance >= start) and idx[at] + distance <= end
+        if _KEPT in higher:
+            state[at] = _DROPPED
+        elif _OPEN not in higher and sees_all:
+            state[at] = _KEPT
+    return pdf.assign(state=state)[pdf["idx"] // size == chunk].drop(columns="chunk")
+
+
+def thinned(candidates: DataFrame, chunk_rows: int) -> DataFrame:
+    """The candidates kept when the highest are chosen first, none nearer than its ``distance`` to another.
+
+    ``candidates``: recording_id, idx, height, distance (+ any columns, kept).
+    Equal heights: the later one first.
+    """
+    span = F.greatest(F.lit(chunk_rows), 2 * SIGHT * F.col("distance")).cast("long")
+    rows = candidates.withColumns({"span": span, "state": F.lit(_OPEN)})
+    sight = SIGHT * F.col("distance")
+    chunks = F.sequence(
+        F.greatest(F.lit(0), F.floor((F.col("idx") - sight) / F.col("span"))), F.floor((F.col("idx") + sight) / F.col("span"))
+    )
+    while True:
+        seen = rows.withColumn("chunk", F.explode(chunks))
+        rows = checkpointed(_by_chunk(seen).groupBy("recording_id", "chunk").applyInPandas(_settle_chunk, rows.schema))
+        if rows.where(F.col("state") == _OPEN).isEmpty():
+            return rows.where(F.col("state") == _KEPT).select(candidates.columns)
 
 
 def peak_distance(fs_col: str = "fs"):
@@ -406,45 +418,10 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     located = long_peaks.join(
         filtered.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"]
     )
-    cands = local.unionByName(located.select(*local.columns)).withColumn(
-        "chunk", F.floor(F.col("idx") / F.lit(chunk_rows)).cast("long")
-    ).join(stats.select("recording_id", "distance"), "recording_id")
-    cands = checkpointed(cands)
-    # a cluster starts at a candidate with no other candidate fewer than
-    # `distance` samples before it; the previous candidate is found within the
-    # chunk, or carried from earlier chunks through a one-row-per-chunk table
-    in_chunk = Window.partitionBy("recording_id", "chunk").orderBy("idx")
-    per_chunk = cands.groupBy("recording_id", "chunk").agg(F.max("idx").alias("_last"))
-    earlier = Window.partitionBy("recording_id").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried_last = per_chunk.select(
-        "recording_id", "chunk", F.max("_last").over(earlier).alias("_carried_last")
-    )
-    flagged = (
-        cands.join(carried_last, ["recording_id", "chunk"])
-        .withColumn("_prev", F.coalesce(F.lag("idx").over(in_chunk), F.col("_carried_last")))
-        .withColumn(
-            "is_start", F.col("_prev").isNull() | (F.col("idx") - F.col("_prev") >= F.col("distance"))
-        )
-    )
-    flagged = checkpointed(flagged)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    starts_by_chunk = flagged.groupBy("recording_id", "chunk").agg(
-        F.max(F.when(F.col("is_start"), F.col("idx"))).alias("_chunk_start")
-    )
-    carried = starts_by_chunk.select(
-        "recording_id", "chunk", F.max("_chunk_start").over(earlier).alias("_carried")
-    )
-    clustered = (
-        flagged.withColumn("_local", F.max(F.when(F.col("is_start"), F.col("idx"))).over(upto))
-        .join(carried, ["recording_id", "chunk"])
-        .withColumn("cluster", F.coalesce(F.col("_local"), F.col("_carried")))
-        .withColumn("_group", F.floor(F.col("cluster") / F.lit(chunk_rows)).cast("long"))
-        .select("recording_id", "_group", "cluster", "idx", "line_no", "time_s", "height", "distance")
+    candidates = local.unionByName(located.select(*local.columns)).join(
+        stats.select("recording_id", "distance"), "recording_id"
     )
-    # all clusters that start in one chunk are thinned by one call
-    kept = clustered.groupBy("recording_id", "_group").applyInPandas(_thin_clusters, PEAK_SCHEMA)
+    kept = thinned(candidates, chunk_rows)
     return kept.select("recording_id", "line_no", "idx", "time_s", "height")
 
 

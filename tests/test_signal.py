@@ -225,3 +225,28 @@ def test_chunks_much_shorter_than_the_response(spark):
     found = sig.lowpass(samples, rates, chunk_rows=90).orderBy("idx").collect()
     assert len(found) == 5000 and {r.note for r in found} == {"kept"}
     assert np.allclose([r.filtered for r in found], whole, atol=1e-9, rtol=0)
+
+
+def greedy_peaks(rows: list[tuple[int, float]], distance: int) -> list[int]:
+    kept: list[int] = []
+    for i, _ in sorted(rows, key=lambda r: (-r[1], -r[0])):
+        if all(abs(i - k) >= distance for k in kept):
+            kept.append(i)
+    return sorted(kept)
+
+
+@pytest.mark.parametrize("shape", ["random", "rising", "falling", "ties"])
+def test_one_endless_cluster_is_thinned_over_many_chunks(spark, shape):
+    """No candidate is a minimum distance away from the next, so every decision hangs on others."""
+    draw = np.random.default_rng(11)
+    places = np.cumsum(draw.integers(1, 5, 4000)).tolist()
+    heights = {
+        "random": draw.normal(size=4000),
+        "rising": np.arange(4000.0),
+        "falling": -np.arange(4000.0),
+        "ties": draw.integers(0, 3, 4000).astype(float),
+    }[shape].tolist()
+    rows = [(1, i, h, 6) for i, h in zip(places, heights, strict=True)]
+    candidates = spark.createDataFrame(rows, "recording_id long, idx long, height double, distance long")
+    found = sorted(r.idx for r in sig.thinned(candidates, 2500).collect())
+    assert found == greedy_peaks([r[1:3] for r in rows], 6)
