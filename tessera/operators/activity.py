@@ -6,7 +6,10 @@ Overlapping annotations first become segments with one label each (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.intervals import label_at, winning_segments
@@ -64,10 +67,23 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def window_stats(windowed: DataFrame) -> DataFrame:
+def block_rows(labelled: DataFrame) -> DataFrame:
+    """Assign all filtered samples, labelled or not, to blocks of one second.
+
+    Blocks hold int(fs) samples and follow each other without a gap or an overlap; a
+    shorter rest at a recording's end is left out.  ``window_start`` is the
+    block's number.
+    """
+    size = F.floor("fs")
+    block = F.floor(F.col("idx") / size)
+    rows = labelled.where(F.col("filtered").isNotNull()).withColumn("window_start", block)
+    return rows.where((block + 1) * size <= F.col("n_samples"))
+
+
+def window_stats(windowed: DataFrame, *more: Column) -> DataFrame:
     """Per window: mean, sample std, min, max and sample variance of five signals, and
-    the most frequent label (ties to the alphabetically first)."""
-    aggs = []
+    the most frequent label (ties to the alphabetically first), with ``more`` aggregates."""
+    aggs = [*more]
     for prefix, col in SIGNALS:
         aggs += [
             F.avg(col).alias(f"{prefix}_mean"),
@@ -129,24 +145,79 @@ def classification_report_of(scored: DataFrame, label: str = "label", prediction
     return per.select(*cols).unionByName(macro.select(*cols)).unionByName(weighted.select(*cols))
 
 
-def forest_classify(split: DataFrame, num_trees: int = 100, seed: int = 42) -> DataFrame:
-    """Train a random forest on the 'train' windows and predict the 'test' windows.
-
-    Returns the test windows with ``predicted`` (a label string).
-    """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-
-    data = split.na.fill(0.0, subset=FEATURE_COLUMNS)
+def fit_forest(windows: DataFrame, num_trees: int = 100, seed: int = 42) -> PipelineModel:
+    """A random forest that adds ``predicted``, the label it gives to a window's statistics."""
+    data = windows.na.fill(0.0, subset=FEATURE_COLUMNS)
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep").fit(data)
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="_features", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="_y", numTrees=num_trees, seed=seed, maxDepth=10
     )
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    model = Pipeline(stages=[indexer, assembler, forest, back]).fit(data.where(F.col("split") == "train"))
-    return model.transform(data.where(F.col("split") == "test"))
+    return Pipeline(stages=[assembler, forest, back]).fit(indexer.transform(data))
+
+
+def predict_activity(model: PipelineModel, windows: DataFrame) -> DataFrame:
+    """Add ``predicted`` to windows, labelled or not."""
+    return model.transform(windows.na.fill(0.0, subset=FEATURE_COLUMNS)).select(*windows.columns, "predicted")
+
+
+def forest_classify(split: DataFrame, num_trees: int = 100, seed: int = 42) -> DataFrame:
+    """Train a random forest on the 'train' windows and predict the 'test' windows.
+
+    Returns the test windows with ``predicted`` (a label string), NULL if there
+    are no 'train' windows.
+    """
+    train, test = split.where(F.col("split") == "train"), split.where(F.col("split") == "test")
+    if train.isEmpty():
+        return test.withColumn("predicted", F.lit(None).cast("string"))
+    return predict_activity(fit_forest(train, num_trees, seed), test)
+
+
+def bouts_of(labelled: DataFrame, peaks: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Unbroken runs of samples with the same activity, with their steps and cadence.
+
+    ``labelled`` has recording_id, idx, time_s and activity, ``peaks`` the idx of the
+    step peaks.  Runs are found within chunks of ``chunk_rows`` samples and joined
+    where they go on in the next one.  Runs of 'unknown' end a bout and form none.
+    """
+    steps = peaks.select("recording_id", "idx", F.lit(True).alias("_step"))
+    rows = labelled.select("recording_id", "idx", "time_s", "activity").join(steps, ["recording_id", "idx"], "left")
+    rows = rows.withColumn("_chunk", F.floor(F.col("idx") / chunk_rows))
+    here = Window.partitionBy("recording_id", "_chunk").orderBy("idx")
+    at = F.struct("idx", "time_s")
+    step = F.when(F.col("_step"), at)
+    pieces = (
+        rows.withColumn("_new", (~F.lag("activity").over(here).eqNullSafe(F.col("activity"))).cast("int"))
+        .withColumn("_piece", F.sum("_new").over(here))
+        .groupBy("recording_id", "_chunk", "_piece", "activity")
+        .agg(
+            *(F.min(at).alias("first"), F.max(at).alias("last"), F.count(F.lit(1)).alias("samples")),
+            *(F.count("_step").alias("steps"), F.min(step).alias("first_step"), F.max(step).alias("last_step")),
+        )
+    )
+    # A few pieces for each chunk and activity, so that a recording's fit one window.
+    in_order = Window.partitionBy("recording_id").orderBy("first")
+    starts = ~F.lag("activity").over(in_order).eqNullSafe(F.col("activity")) & (F.col("activity") != UNKNOWN)
+    bouts = (
+        pieces.withColumn("_starts", starts.cast("int"))
+        .withColumn("bout_no", F.sum("_starts").over(in_order))
+        .where(F.col("activity") != UNKNOWN)
+        .groupBy("recording_id", "bout_no", "activity")
+        .agg(
+            *(F.min("first").alias("first"), F.max("last").alias("last")),
+            *(F.sum("samples").alias("samples"), F.sum("steps").alias("steps")),
+            *(F.min("first_step").alias("first_step"), F.max("last_step").alias("last_step")),
+        )
+    )
+    duration = F.col("last_step.time_s") - F.col("first_step.time_s")
+    return bouts.select(
+        *("recording_id", "bout_no", "activity"),
+        F.col("first.time_s").alias("start_s"),
+        F.col("last.time_s").alias("end_s"),
+        *("samples", "steps"),
+        F.when(duration > 0, 60 * (F.col("steps") - 1) / duration).alias("cadence_spm"),
+    )
 
 
 def cadence_by_label(peaks: DataFrame, labels: DataFrame) -> DataFrame:
