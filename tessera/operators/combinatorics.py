@@ -1,18 +1,33 @@
 """Combinatorial expansion of array columns: multisets, permutations and sequences.
 
-Each input row expands into its own output rows with ``explode`` and array
-functions, so the expansion is spread by input row and needs no shuffle.
-Output numbers are computed inside the row where a closed form exists:
-multiset ranks by the hockey-stick identity, permutation ranks as
-factorial-base (Lehmer) numbers.  Sequence numbers need an ordering of each
-list's sequences, which a window keyed by (list, length) provides; the input is
-already partitioned by list, so that window adds a sort but no shuffle.
+The results of a list are numbered, and any number gives its result directly:
+multiset ranks by the hockey-stick identity, permutations as factorial-base
+(Lehmer) numbers, and sequences by counting those that come before.  A list with
+very many results is therefore expanded in blocks of numbers by many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, islice
+from math import factorial, prod
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+#: Results of one list that a task expands in a row.
+BLOCK_ROWS = 1 << 16
+
+
+def _in_blocks(lists: DataFrame, key: str, total: str) -> DataFrame:
+    """Add ``_first``, the first of each block of the numbers from 0 to ``total`` - 1, and deal the blocks out."""
+    n = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = F.expr(f"sequence(CAST(0 AS BIGINT), {total} - 1, CAST({BLOCK_ROWS} AS BIGINT))")
+    # A given number of partitions, as small ones would be merged again.
+    return lists.withColumn("_first", F.explode(firsts)).repartition(n, key, "_first")
 
 
 def _binomial_sql(m: str, s: int) -> str:
@@ -86,7 +101,10 @@ def permutations(df: DataFrame, key: str, items_col: str) -> DataFrame:
     rows = (
         df.select(F.col(key), F.col(items_col).alias("_items"))
         .withColumn("_weights", F.expr(f"transform({positions}, i -> {fact(f'{n} - 1 - i')})"))
-        .withColumn("_r", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {fact(n)} - 1)")))
+        .withColumn("_total", F.expr(fact(n)))
+    )
+    rows = _in_blocks(rows, key, "_total").withColumn(
+        "_r", F.explode(F.expr(f"sequence(_first, least(_first + {BLOCK_ROWS}, _total) - 1)"))
     )
     decode = f"""
     aggregate(
@@ -104,6 +122,50 @@ def permutations(df: DataFrame, key: str, items_col: str) -> DataFrame:
     )
 
 
+def arrangements(values: list[int], skip: int = 0) -> Iterator[list[int]]:
+    """The distinct orderings of ``values`` in lexicographic order, without the first ``skip``."""
+    left, now = Counter(values), []
+    while len(now) < len(values):
+        for value in sorted(+left):
+            rest = left - Counter([value])
+            ways = factorial(rest.total()) // prod(map(factorial, rest.values()))
+            if skip < ways:
+                now.append(value)
+                left = rest
+                break
+            skip -= ways
+    while True:
+        yield now
+        # The next one raises the last place that a larger value follows, and sorts the rest.
+        at = len(now) - 2
+        while at >= 0 and now[at] >= now[at + 1]:
+            at -= 1
+        if at < 0:
+            return
+        tail = now[:at:-1]
+        swap = next(i for i, v in enumerate(tail) if v > now[at])
+        tail[swap], raised = now[at], tail[swap]
+        now = [*now[:at], raised, *tail]
+
+
+def ordered_sequences(longest: int, values: int, skip: int = 0) -> Iterator[list[int]]:
+    """All sequences of 0 to ``longest`` of the numbers below ``values``, without the first ``skip``.
+
+    They are ordered by length, then by their sorted numbers, then by the numbers themselves.
+    """
+    for length in range(longest + 1):
+        if skip >= values**length:
+            skip -= values**length
+            continue
+        for chosen in combinations_with_replacement(range(values), length):
+            ways = factorial(length) // prod(map(factorial, Counter(chosen).values()))
+            if skip >= ways:
+                skip -= ways
+                continue
+            yield from arrangements(list(chosen), skip)
+            skip = 0
+
+
 def sequences(df: DataFrame, key: str, items_col: str) -> DataFrame:
     """Every sequence of length 0 .. n over each array's d distinct values (NULL counts
     as a value), sum of d^L rows, numbered by length, then sorted value numbers, then
@@ -111,43 +173,18 @@ def sequences(df: DataFrame, key: str, items_col: str) -> DataFrame:
 
     Adds ``seq_no`` and ``seq``.
     """
-    n = "CAST(size(_items) AS BIGINT)"
-    d = "CAST(size(_vals) AS BIGINT)"
-
-    def power(base: str, e: str) -> str:
-        return (
-            f"aggregate(sequence(1, greatest({e}, 1)), CAST(1 AS BIGINT), "
-            f"(acc, t) -> IF(t <= {e}, acc * {base}, acc))"
-        )
-
-    before = (
-        "aggregate(sequence(CAST(0 AS BIGINT), _len), CAST(0 AS BIGINT), "
-        f"(acc, e) -> IF(e < _len, acc + {power(d, 'e')}, acc))"
-    )
-    place_values = f"""
-    IF(_len = 0, CAST(array() AS ARRAY<BIGINT>),
-       transform(sequence(CAST(0 AS BIGINT), _len - 1), j -> {power(d, '_len - 1 - j')}))
-    """
-    # everything that depends only on (list, length) is computed before the
-    # sequence ids are exploded
-    rows = (
-        df.select(F.col(key), F.col(items_col).alias("_items"))
-        .withColumn("_vals", F.array_distinct("_items"))
-        .withColumn("_len", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {n})")))
-        .withColumn("_places", F.expr(place_values))
-        .withColumn("_offset", F.expr(before))
-        .withColumn("_id", F.explode(F.expr(f"sequence(CAST(0 AS BIGINT), {power(d, '_len')} - 1)")))
-        .withColumn("_digits", F.expr(f"transform(_places, p -> (_id div p) % {d})"))
-    )
-    # Within one length, ordering by (sorted digits, digits) equals ordering by the two
-    # base-d numbers they spell; the second is the id itself, and both are below d^L.
-    as_number = "aggregate({0}, CAST(0 AS BIGINT), (acc, x) -> acc * {1} + x)"
-    rows = rows.withColumn("_sorted_key", F.expr(as_number.format("array_sort(_digits)", d))).withColumn(
-        "_key", F.col("_id")
-    )
-    w = Window.partitionBy(key, "_len").orderBy("_sorted_key", "_key")
-    return rows.select(
-        F.col(key),
-        (F.col("_offset") + F.row_number().over(w)).cast("long").alias("seq_no"),
-        F.expr("transform(_digits, x -> _vals[x])").alias("seq"),
-    )
+    total = "aggregate(_items, named_struct('all', 1L, 'same', 1L), (t, x) -> named_struct('all', t.all + t.same * size(_values), 'same', t.same * size(_values)), t -> t.all)"
+    lists = df.select(key, F.col(items_col).alias("_items"), F.array_distinct(items_col).alias("_values"))
+    blocks = _in_blocks(lists, key, total).select(key, "_values", F.size("_items").alias("_n"), "_first")
+    schema = T.StructType([df.schema[key], T.StructField("seq_no", T.LongType()), T.StructField("seq", df.schema[items_col].dataType)])
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types = batch.schema.types
+            for owner, values, longest, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                numbers = islice(ordered_sequences(longest, len(values), first), BLOCK_ROWS)
+                found = [[values[i] for i in sequence] for sequence in numbers]
+                columns = [pa.array([owner] * len(found), types[0]), pa.array(range(first + 1, first + len(found) + 1)), pa.array(found, types[1])]
+                yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+    return blocks.mapInArrow(expand, schema)

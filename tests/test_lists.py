@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import math
+
+from pyspark.sql import functions as F
 
 from tessera.operators import combinatorics as comb
 
@@ -57,3 +60,29 @@ def test_sequences(spark):
         (1, 1, 1), (1, 1, 2), (1, 2, 1), (2, 1, 1),
     ]
     assert sum(1 for k in got if k[0] == 3) == 15
+
+
+def test_long_lists_are_expanded_in_blocks(spark, monkeypatch):
+    """Thirteen items have 6,227,020,800 orderings, of which the first and the last of a block are known."""
+    lists = spark.createDataFrame([(1, list(range(13)))], "list_id long, items array<int>")
+    found = comb.permutations(lists, "list_id", "items").take(1)[0]
+    number, rest, ordered = found.perm_no - 1, list(range(13)), []
+    for place in range(12, -1, -1):
+        digit, number = divmod(number, math.factorial(place))
+        ordered.append(rest.pop(digit))
+    assert found.perm == ordered
+    blocks = comb._in_blocks(lists, "list_id", str(math.factorial(13)))
+    assert blocks.count() == -(-math.factorial(13) // comb.BLOCK_ROWS)
+    assert blocks.groupBy(F.spark_partition_id()).count().count() > 4
+    whole = [comb.sequences(_frame(spark), "list_id", "items"), comb.permutations(_frame(spark), "list_id", "items")]
+    expected = [sorted(df.collect(), key=lambda r: r[:2]) for df in whole]
+    monkeypatch.setattr(comb, "BLOCK_ROWS", 5)
+    parts = [comb.sequences(_frame(spark), "list_id", "items"), comb.permutations(_frame(spark), "list_id", "items")]
+    assert [sorted(df.collect(), key=lambda r: r[:2]) for df in parts] == expected
+
+
+def test_any_number_gives_its_sequence():
+    whole = [tuple(s) for s in comb.ordered_sequences(5, 4)]
+    assert len(whole) == sum(4**n for n in range(6))
+    for skip in (0, 1, 5, 21, 400, 700, 1364):
+        assert [tuple(s) for s in comb.ordered_sequences(5, 4, skip)] == whole[skip:]
