@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.plans import bulk_csv
 from tessera.sources import integer_csv as icsv
 from tessera.sources.csv_files import read_csv
 from tessera.sources.text_lines import read_lines
@@ -57,3 +58,32 @@ def test_ingest_of_a_folder_of_csv_files(small_blocks, tmp_path):
     assert added.agg(F.count("*"), F.min("line_no"), F.max("line_no"), F.countDistinct("line_no")).first()[:] == (5000, 2, 5001, 5000)
     rejected = small_blocks.read.parquet(str(tmp_path / "rejected")).first()
     assert (rejected.file_name, rejected.line_no, rejected.reason) == ("a.csv", 5002, "missing value")
+
+
+def test_report_on_files_that_hold_only_a_header(spark, tmp_path):
+    rows = [("a.csv", 1, "column_0"), ("b.csv", 1, "column_0")]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(str(tmp_path / "csv_lines.parquet"))
+    found = bulk_csv.named_table_ingest(spark, str(tmp_path), base=str(tmp_path / "base"))
+    assert sorted(map(tuple, found.collect())) == [(r, f, 0, 0) for r in ("first", "second") for f in ("a.csv", "b.csv")]
+
+
+@pytest.mark.parametrize("column,value", [("column_0", 40_001), ("column_2", 40_001)])
+def test_lookups_read_only_what_can_match(spark, tmp_path, column, value):
+    """Both columns hold even numbers: one in ranges that a page tells, the other mixed all over."""
+    mixed = "CAST(2 * (xxhash64(id) % 1000000) AS INT)"
+    rows = spark.range(200_000).selectExpr(
+        "'a' AS file_name", "id AS line_no", "CAST(2 * id AS INT) AS column_0", "1 AS column_1", f"{mixed} AS column_2"
+    )
+    icsv.write_lookup_table(rows, str(tmp_path / "table"), files=4)
+    table = spark.read.parquet(str(tmp_path / "table"))
+
+    def rows_read(wanted: int) -> int:
+        found = icsv.point_lookup(table, column, wanted)
+        assert found.isEmpty() == (wanted == value)
+        found.collect()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    present = table.first()[column]
+    assert 0 < rows_read(present) <= 200_000
+    assert rows_read(value) <= (50_000 if column == "column_0" else 0)
