@@ -1,10 +1,10 @@
 """Find documents that contain benchmark items, allowing for small edits.
 
-An item of m characters may differ by up to k edits.  Cut into k + 1 pieces, at
-least one piece of an edited copy is untouched, so exact hits of the pieces find
-every candidate.  The text around a hit is then compared with the whole item by
-Myers' bit-parallel edit distance.  Short items also stand within unrelated text,
-so they must occur without edits and as whole words.
+An item may differ by one edit for every CHARS_PER_EDIT characters.  Cut into one
+piece more than that, at least one piece of an edited copy is untouched, so exact
+hits of the pieces find every candidate.  The text around a hit is then compared
+with the whole item by Myers' bit-parallel edit distance.  Items too short for an
+edit also stand within longer words, so they must occur as whole words.
 """
 
 from __future__ import annotations
@@ -18,10 +18,8 @@ from pyspark.sql import functions as F
 
 from tessera.session import read_table
 
-#: Characters of an item for each edit allowed; pieces are nearly as long.
+#: Characters of an item for each edit allowed; pieces are at least half as long.
 CHARS_PER_EDIT = 20
-#: Shorter items are found only without edits and between word boundaries.
-MIN_CHARS = 40
 #: Items searched in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -34,10 +32,6 @@ def folded(text: str) -> str:
     return low.replace("\n", " ").replace("\t", " ").replace("\r", " ")
 
 
-def _searched(item: str) -> str:
-    return folded(item) if len(item) >= MIN_CHARS else folded(item).strip()
-
-
 def closest_match(item: str, text: str) -> tuple[int, int]:
     """The least edit distance between ``item`` and any part of ``text``, and where that part ends.
 
@@ -64,7 +58,7 @@ def closest_match(item: str, text: str) -> tuple[int, int]:
 
 
 def _edits_allowed(item: str) -> int:
-    return len(item) // CHARS_PER_EDIT if len(item) >= MIN_CHARS else 0
+    return len(item) // CHARS_PER_EDIT
 
 
 def _splits_word(text: str, at: int) -> bool:
@@ -77,16 +71,15 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``items`` item_id and text.  One row per
     document and item, for the closest occurrence; positions count characters,
-    end exclusive.  Items under MIN_CHARS characters match only exact copies of whole
-    words, without the white space around the item.  Null or blank items and null or
-    empty texts match nothing; repeated rows repeat their matches.
+    end exclusive.  White space around an item does not count.  Null or blank items
+    and null or empty texts match nothing; repeated rows repeat their matches.
     """
     usable = items.select("item_id", "text").where(F.length("text") > 0)
     passes = -(-usable.count() // ITEMS_PER_PASS)
     # Each pass takes a hash class of the items, so what reaches a task is bounded.
     classes = usable.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(passes, 1))))
     found = [
-        _find(docs, [(r.item_id, _searched(r.text)) for r in classes.where(F.col("pass") == n).collect()])
+        _find(docs, [(r.item_id, folded(r.text).strip()) for r in classes.where(F.col("pass") == n).collect()])
         for n in range(passes)
     ]
     return reduce(DataFrame.unionByName, found or [_find(docs.limit(0), [])])
@@ -134,7 +127,7 @@ def _matches(text: str, items: list[tuple[int, str]], automaton) -> dict[int, tu
             start = last + 1 - length - offset
             if (n, start) in tried or best.get(n, (1,))[0] == 0:
                 continue
-            if len(item) < MIN_CHARS:
+            if not edits:
                 if not _splits_word(text, start) and not _splits_word(text, last + 1):
                     best[n] = (0, start, last + 1)
                 continue

@@ -73,6 +73,8 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFram
 
     The longest fitting rule wins; without any, ``rule`` is null and the verdict
     is ``default``.  ``rules`` has host, path (starting with a slash) and verdict.
+    A null host or path fits no rule; repeated urls give repeated rows, and an
+    empty table none.
     """
     stacks = rule_stacks(rules)
     labels = _reversed("host")
@@ -87,6 +89,8 @@ def judge(urls: DataFrame, rules: DataFrame, default: str = DEFAULT) -> DataFram
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts").cast("long") - 1))
     )
     merged = starts.drop("parts").unionByName(dealt.drop("parts"), allowMissingColumns=True)
+    # Else the window would take over the partitioning of a join on the key alone, with a common key in one task.
+    merged = merged.repartition("key", "part")
     sweep = Window.partitionBy("key", "part").orderBy("path", F.col("host").asc_nulls_first())
     open_rules = F.last("stack", ignorenulls=True).over(sweep)
     fits = F.filter("open", lambda r: F.col("path").startswith(r["path"]))

@@ -138,6 +138,52 @@ def test_nested_url_rules(spark, monkeypatch):
         assert len(r.rule or "") == max(map(len, fits), default=0) and (r.rule in fits or not fits)
 
 
+def test_urls_of_a_common_host_are_dealt_by_part(spark):
+    """Without broadcast joins, URLs are shuffled by key and part below the sweep."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        urls = spark.createDataFrame([("a.com", "/x"), ("com", "/de/")], "host string, path string")
+        rules = spark.createDataFrame([("com", "/de/", "block")], "host string, path string, verdict string")
+        plan = url_rules.judge(urls, rules)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    below = plan[plan.index("Window [last(stack") :]
+    shuffle = below[below.index("Exchange hashpartitioning") :].split("\n")[0]
+    assert "key" in shuffle and "part" in shuffle.replace("hashpartitioning", "")
+
+
+def test_urls_without_rules_or_rows(spark):
+    urls = spark.createDataFrame([("a.com", "/x"), (None, None), ("a.com", "/x")], "host string, path string")
+    rules = spark.createDataFrame([], "host string, path string, verdict string")
+    assert {r.verdict for r in url_rules.judge(urls, rules).collect()} == {url_rules.DEFAULT}
+    assert url_rules.judge(urls.where("false"), rules).count() == 0
+
+
+def test_benchmark_search_equals_comparing_every_item_with_every_text(spark):
+    draw = random.Random(12)
+    items = [prose(300 + i, n) for i, n in enumerate([1, 1, 2, 3, 4, 5, 6, 7, 8, 9, 12, 15, 20, 30, 45])]
+    texts = []
+    for i in range(120):
+        copy = list(draw.choice(items))
+        for _ in range(draw.randint(0, len(copy) // 15 + 1)):
+            at = draw.randrange(len(copy))
+            copy[at : at + draw.randint(0, 1)] = draw.choice(["", "x", "zz"])
+        texts.append(f"{prose(400 + i, draw.randint(0, 12))}{draw.choice([' ', ', ', 'a'])}{''.join(copy)}{draw.choice([' ', 's '])}end")
+    expected = set()
+    for d, text in enumerate(texts):
+        for n, item in enumerate(items):
+            allowed = len(item) // decontamination.CHARS_PER_EDIT
+            edits = decontamination.closest_match(item, text)[0]
+            whole = allowed or re.search(rf"\b{re.escape(item)}\b", text)
+            if edits <= allowed and whole:
+                expected.add((d, n, edits))
+    found = decontamination.find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2),
+        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"),
+    ).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == expected and len(found) == len(expected) > 40
+
+
 def test_benchmark_items_with_edits(spark, docs, no_docs):
     item = prose(42, 40)
     edited = item[:30] + item[32:90] + "zz" + item[90:]
