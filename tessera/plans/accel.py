@@ -20,6 +20,7 @@ from tessera.operators import activity as act
 from tessera.operators import signal as sig
 from tessera.session import checkpointed, fresh_dir, read_table
 from tessera.sources import accel as src
+from tessera.sources.recording_files import recording_lines
 
 GAP_FACTOR = 1.5
 
@@ -69,24 +70,37 @@ def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- jobs over a folder of tables -------------------------------------------------
 
 
-def recording_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean typed samples per recording; rejected lines are written aside with a reason.
-
-    Writes ``samples`` (clustered by recording and line) and ``rejected`` below
-    ``output`` (or a fresh folder) and returns the clean samples as written.
-    """
-    base = output or fresh_dir(spark, "recording_ingest")
-    classified = checkpointed(src.classify(_raw(spark, data_dir)))
-    src.rejected_of(classified).write.mode("overwrite").parquet(f"{base}/rejected")
+def ingest_samples(raw: DataFrame, output: str) -> DataFrame:
+    """Write the clean samples of ``raw`` lines to ``samples`` below ``output``, clustered by
+    recording and line, and the other lines with a reason to ``rejected``; return the
+    clean samples as written."""
+    spark = raw.sparkSession
+    classified = checkpointed(src.classify(raw))
+    src.rejected_of(classified).write.mode("overwrite").parquet(f"{output}/rejected")
     clean = src.clean_of(classified)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     (
         clean.repartitionByRange(n, "recording_id", "line_no")
         .sortWithinPartitions("recording_id", "line_no")
         .write.mode("overwrite")
-        .parquet(f"{base}/samples")
+        .parquet(f"{output}/samples")
     )
-    return spark.read.parquet(f"{base}/samples").select(*src.SAMPLE_COLUMNS)
+    return spark.read.parquet(f"{output}/samples").select(*src.SAMPLE_COLUMNS)
+
+
+def recording_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Clean typed samples per recording; rejected lines are written aside with a reason."""
+    return ingest_samples(_raw(spark, data_dir), output or fresh_dir(spark, "recording_ingest"))
+
+
+def recording_files_ingest(lines: DataFrame, uploads: DataFrame, output: str | None = None) -> DataFrame:
+    """Clean samples of uploaded files with different separators, headers and column counts.
+
+    See :func:`tessera.sources.recording_files.recording_lines` for the input.
+    """
+    base = output or fresh_dir(lines.sparkSession, "recording_files")
+    found = ingest_samples(recording_lines(lines, uploads), base)
+    return found.select("recording_id", F.col("line_no").alias("sample_no"), "time_s", "acc_x", "acc_y", "acc_z")
 
 
 def sampling_rate(spark: SparkSession, data_dir: str) -> DataFrame:
