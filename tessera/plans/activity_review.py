@@ -13,7 +13,7 @@ from tessera.operators import activity as act
 from tessera.operators import signal as sig
 from tessera.operators.metrics import accuracy
 from tessera.operators.sampling import exact_split
-from tessera.plans.accel import prepare_labelled
+from tessera.plans.accel import prepare, prepare_labelled
 from tessera.session import checkpointed, read_table
 
 TEST_SHARE = 0.3
@@ -48,9 +48,9 @@ def activity_timeline(spark: SparkSession, data_dir: str, num_trees: int = 100)
 
 def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken bout of an activity with its duration, samples, steps and cadence."""
-    prep = prepare_labelled(spark, data_dir)
+    prep = prepare(spark, data_dir)
     peaks = sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull()))
-    return act.bouts_of(prep.samples, peaks)
+    return act.bouts_of(act.label_samples_of(prep.samples, read_table(spark, data_dir, "activity_intervals")), peaks)
 
 
 def split_by_subject(windows: DataFrame, share: float = TEST_SHARE, seed: int = 42) -> DataFrame:
