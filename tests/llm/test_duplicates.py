@@ -6,8 +6,10 @@ import re
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tessera.llm import exact_dedup, hashing, near_duplicates, repeated_passages
 from tests.conftest import duckdb_rows, rows_of
 
@@ -37,6 +39,22 @@ def test_near_duplicates_equal_all_pairs(docs, texts, region_shingles):
     assert len(found) == len(texts)
 
 
+def test_half_of_the_shingles_show_which_documents_stand_alone():
+    words = np.random.default_rng(3).integers(0, 1 << 30, 4000).astype(str)
+    text = " ".join(words).encode()
+    rows, parts = near_duplicates._parts(pa.array([1]), np.frombuffer(text, np.uint8), np.array([0, len(text)]), 0, 4)
+    passed_on = sum(len(s) // 4 for s in parts["shingles"].to_pylist())
+    assert 0.45 * 3996 < passed_on < 0.55 * 3996
+    assert rows["n"][0].as_py() == 3996 and rows["covered"][0].as_py() == 3996 - passed_on
+
+
+def test_near_copies_are_dropped_without_moving_texts(spark, docs, texts, capsys):
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, (_, c) in sorted(brute_groups(texts).items()) if i == c]
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(docs, no_docs, texts):
     assert near_duplicates.group_near_duplicates(no_docs).count() == 0
     twice = near_duplicates.group_near_duplicates(docs.unionAll(docs))
