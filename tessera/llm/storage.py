@@ -1,18 +1,5 @@
 """Intermediate tables in the folder that all executors share."""
 
-from __future__ import annotations
+from tessera.session import stored
 
-from pyspark.sql import DataFrame
-
-from tessera.session import fresh_dir
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
-
-    Later steps then share one computation, and a lost executor costs no more
-    than reading its files again.
-    """
-    path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

@@ -147,25 +147,25 @@ def label_at(times: DataFrame, segments: DataFrame, name: str, otherwise: str) -
     """
     rows = times.withColumn("_bucket", _bucket("time_s"))
     own = segments.select(
-        "recording_id", _bucket("start_s").alias("_bucket"), F.col("start_s").alias("_at"),
+        "recording_id", _bucket("start_s").alias("_bucket"), F.col("start_s").alias("time_s"),
         F.struct("start_s", "end_s", "label").alias("_segment"),
     )
     buckets = (
         rows.select("recording_id", "_bucket", F.lit(None).cast(own.schema["_segment"].dataType).alias("_segment"))
         .distinct()
-        .unionByName(own.drop("_at"))
+        .unionByName(own.drop("time_s"))
         .groupBy("recording_id", "_bucket")
         .agg(F.max("_segment").alias("_segment"))
     )
     before = Window.partitionBy("recording_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = buckets.select(
-        "recording_id", "_bucket", F.lit(float("-inf")).alias("_at"), F.last("_segment", True).over(before).alias("_segment")
+        "recording_id", "_bucket", F.lit(float("-inf")).alias("time_s"), F.last("_segment", True).over(before).alias("_segment")
     ).where("_segment IS NOT NULL")
-    marked = rows.withColumns({"_at": F.col("time_s"), "_is_row": F.lit(True)}).unionByName(
+    marked = rows.withColumn("_is_row", F.lit(True)).unionByName(
         own.unionByName(carried), allowMissingColumns=True
     )
     # Segments come before the rows of the same time, as they hold their start.
-    so_far = Window.partitionBy("recording_id", "_bucket").orderBy("_at", F.col("_is_row").asc_nulls_first())
+    so_far = Window.partitionBy("recording_id", "_bucket").orderBy("time_s", F.col("_is_row").asc_nulls_first())
     last = F.last("_segment", True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     held = F.col("_last.end_s").isNull() | (F.col("time_s") < F.col("_last.end_s"))
     label = F.coalesce(F.when(held, F.col("_last.label")), F.lit(otherwise))

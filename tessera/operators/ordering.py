@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed
+from tessera.session import stored
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -28,22 +28,26 @@ def dense_row_number(
     order_by: Sequence[str],
     name: str = "row_id",
     partitions: int | None = None,
+    repeated: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 0, 1, 2, ... in ``order_by`` order over the whole DataFrame.
 
-    ``order_by`` must identify rows uniquely for the numbering to be deterministic.
-    The partition-tagged rows are checkpointed so that the counts and the
+    ``order_by`` must identify rows uniquely for the numbering to be deterministic;
+    with ``repeated``, rows can have copies, which count once.
+    The partition-tagged rows are stored so that the counts and the
     numbering see the same partitioning even if tasks are recomputed.
     """
     n = partitions or _default_partitions(df)
     keys = [F.col(c) for c in order_by]
+    dealt = df.repartitionByRange(n, *keys)
     tagged = (
-        df.repartitionByRange(n, *keys)
+        # Copies have the same keys, so they are in one partition already.
+        (dealt.distinct() if repeated else dealt)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    tagged = checkpointed(tagged)
+    tagged = stored(tagged, "numbered")
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -63,15 +67,17 @@ def dense_index_within(
     order_by: Sequence[str],
     name: str = "idx",
     partitions: int | None = None,
+    repeated: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 0, 1, ... within each ``by`` group, in ``order_by`` order.
 
     One global numbering over ``by + order_by`` followed by subtracting each
     group's first number, so a group with a third of the rows still spreads
-    over many tasks.
+    over many tasks.  The first numbers are stored: where the groups are few, the
+    planner sends them to all tasks and moves no row.
     """
-    numbered = dense_row_number(df, [*by, *order_by], name="_g", partitions=partitions)
-    firsts = numbered.groupBy(*by).agg(F.min("_g").alias("_first"))
+    numbered = dense_row_number(df, [*by, *order_by], name="_g", partitions=partitions, repeated=repeated)
+    firsts = stored(numbered.groupBy(*by).agg(F.min("_g").alias("_first")), "first-numbers")
     return (
         numbered.join(firsts, list(by))
         .withColumn(name, F.col("_g") - F.col("_first"))

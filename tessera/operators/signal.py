@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from tessera.functions.filters import Lowpass
 from tessera.operators.ordering import dense_index_within
-from tessera.session import checkpointed
+from tessera.session import checkpointed, stored
 
 CHUNK_ROWS = 1 << 15
 FILTER_ORDER = 4
@@ -172,9 +172,12 @@ def _by_chunk(rows: DataFrame) -> DataFrame:
     return rows.repartition("recording_id", "chunk")
 
 
-def indexed_samples(samples: DataFrame) -> DataFrame:
-    """Samples with a dense 0-based ``idx`` per recording in line_no order."""
-    return dense_index_within(samples, ["recording_id"], ["line_no"], name="idx")
+def indexed_samples(samples: DataFrame, repeated: bool = False) -> DataFrame:
+    """Samples with a dense 0-based ``idx`` per recording in line_no order.
+
+    With ``repeated``, samples can have copies, which count once.
+    """
+    return dense_index_within(samples, ["recording_id"], ["line_no"], name="idx", repeated=repeated)
 
 
 def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
@@ -385,11 +388,14 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFram
     Flat runs of any length are exact: runs that cross chunk ends are joined
     from their pieces before they are tested.
     """
+    # Stored, as the samples are read for the means, for the runs and for the places of long runs.
+    filtered = stored(filtered.select("recording_id", "idx", "line_no", "time_s", "fs", "filtered"), "filtered")
     stats = filtered.groupBy("recording_id").agg(
         F.avg("filtered").alias("mean_filtered"),
         F.count(F.lit(1)).alias("n_series"),
         F.first("fs").alias("fs"),
-    ).withColumn("distance", peak_distance())
+    )
+    stats = stored(stats.withColumn("distance", peak_distance()), "series")
     rows = filtered.select("recording_id", "idx", "line_no", "time_s", "filtered").join(
         stats.select("recording_id", "mean_filtered", "n_series").withColumn("_halo", F.lit(1)),
         "recording_id",

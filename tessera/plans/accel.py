@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
-from tessera.session import checkpointed, fresh_dir, read_table
+from tessera.operators.tables import magnitude
+from tessera.session import checkpointed, fresh_dir, read_table, stored
 from tessera.sources import accel as src
 from tessera.sources.recording_files import recording_lines
 
@@ -38,28 +39,39 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accel_samples")
 
 
+def prepare_lines(raw: DataFrame) -> Prepared:
+    """Clean, number and filter raw lines.  The filtered samples have no axes, only the magnitude."""
+    indexed = sig.indexed_samples(src.repeated_samples(raw), repeated=True)
+    rates = stored(sig.sampling_rates_indexed(indexed), "rates")
+    return Prepared(indexed, rates, sig.lowpass(indexed.drop(*src.AXES[1:]), rates))
+
+
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
-    indexed = sig.indexed_samples(src.clean_samples(_raw(spark, data_dir)))
-    rates = sig.sampling_rates_indexed(indexed)
-    return Prepared(indexed, rates, sig.lowpass(indexed, rates))
+    return prepare_lines(_raw(spark, data_dir))
 
 
 def _peaks(prep: Prepared) -> DataFrame:
     return sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull()))
 
 
+def _peaks_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Step peaks, and the activity at each of them."""
+    peaks = _peaks(prepare(spark, data_dir))
+    return peaks, _labels(spark, data_dir, peaks.select("recording_id", "line_no", "time_s"))
+
+
 def _labels(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     return act.label_samples_of(rows, read_table(spark, data_dir, "activity_intervals"))
 
 
-def prepare_labelled(spark: SparkSession, data_dir: str) -> Prepared:
-    """As :func:`prepare`, with the ``activity`` of every sample.
+def prepare_labelled(spark: SparkSession, data_dir: str, times: bool = False) -> Prepared:
+    """As :func:`prepare`, with the axes and ``activity`` of every sample, and ``time_s`` only with ``times``.
 
     Samples are labelled before they are filtered, so that they are filtered once.
     """
     prep = prepare(spark, data_dir)
-    labelled = _labels(spark, data_dir, prep.samples)
-    return Prepared(labelled, prep.rates, sig.lowpass(labelled, prep.rates))
+    labelled = _labels(spark, data_dir, prep.samples.drop("magnitude")).withColumn("magnitude", magnitude(*src.AXES[1:]))
+    return Prepared(labelled, prep.rates, sig.lowpass(labelled if times else labelled.drop("time_s"), prep.rates))
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,9 +181,7 @@ def activity_recognition(spark: SparkSession, data_dir: str, num_trees: int = 10
 
 def cadence_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cadence per recording and activity from the step peaks inside that activity."""
-    prep = prepare(spark, data_dir)
-    labels = _labels(spark, data_dir, prep.samples.select("recording_id", "line_no", "time_s"))
-    return act.cadence_by_label(_peaks(prep), labels)
+    return act.cadence_by_label(*_peaks_and_labels(spark, data_dir))
 
 
 def recording_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,9 +346,7 @@ def cadence_by_activity_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per subject, UTC start day and activity: recordings with step peaks in that
     activity, total peaks, and the pooled cadence sum(peaks - 1) / sum(duration) over
     recordings whose peaks span a positive time; follows a subject's pace over time."""
-    prep = prepare(spark, data_dir)
-    labels = _labels(spark, data_dir, prep.samples.select("recording_id", "line_no", "time_s"))
-    per = act.cadence_by_label(_peaks(prep), labels)
+    per = act.cadence_by_label(*_peaks_and_labels(spark, data_dir))
     regs = read_table(spark, data_dir, "recordings").dropDuplicates(["recording_id"]).select(
         "recording_id", "subject_code", utc_date(F.col("started_at")).alias("day")
     )

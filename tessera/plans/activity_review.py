@@ -14,7 +14,7 @@ from tessera.operators import signal as sig
 from tessera.operators.metrics import accuracy
 from tessera.operators.sampling import exact_split
 from tessera.plans.accel import prepare, prepare_labelled
-from tessera.session import checkpointed, read_table
+from tessera.session import checkpointed, read_table, stored
 
 TEST_SHARE = 0.3
 
@@ -26,9 +26,9 @@ def activity_timeline(spark: SparkSession, data_dir: str, num_trees: int = 100)
     second.  ``annotated`` is the most frequent annotation in a block, so the two can be
     compared.  Without any labelled window there is nothing to learn from and no row.
     """
-    prep = prepare_labelled(spark, data_dir)
+    prep = prepare_labelled(spark, data_dir, times=True)
     # Both the windows and the blocks are cut from the filtered samples.
-    filtered = checkpointed(prep.filtered)
+    filtered = stored(prep.filtered, "filtered")
     windows = checkpointed(act.window_stats(act.window_rows(filtered.drop("idx", "fs", "n_samples"), prep.rates)))
     ends = F.min_by("time_s", "idx").alias("start_s"), F.max_by("time_s", "idx").alias("end_s")
     blocks = act.window_stats(act.block_rows(filtered), *ends)

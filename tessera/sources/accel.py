@@ -54,7 +54,10 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
 
 def classify(raw: DataFrame) -> DataFrame:
     """Distinct lines with parsed cells and ``reason`` (NULL for clean lines)."""
-    lines = distinct_lines(raw)
+    return _judged(distinct_lines(raw))
+
+
+def _judged(lines: DataFrame) -> DataFrame:
     parsed = lines.select(
         "recording_id",
         "line_no",
@@ -75,6 +78,11 @@ def clean_samples(raw: DataFrame) -> DataFrame:
     return clean_of(classify(raw))
 
 
+def repeated_samples(raw: DataFrame) -> DataFrame:
+    """As :func:`clean_samples`, but repeated lines are still there, for jobs that sort the samples anyway."""
+    return clean_of(_judged(raw))
+
+
 def clean_of(classified: DataFrame) -> DataFrame:
     """Clean samples from the output of :func:`classify`."""
     c = classified.where(F.col("reason").isNull())

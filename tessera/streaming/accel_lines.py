@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import signal as sig
+from tessera.plans.accel import prepare_lines
 from tessera.session import checkpointed
 from tessera.sources import accel as src
 from tessera.streaming.engine import (
@@ -66,14 +67,11 @@ STORED_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("bucket", T.
 
 def gait_from_lines(raw: DataFrame) -> DataFrame:
     """Gait metrics of every recording in ``raw`` (raw lines)."""
-    indexed = sig.indexed_samples(src.clean_samples(raw))
-    rates = sig.sampling_rates_indexed(indexed)
-    filtered = sig.lowpass(indexed, rates)
-    peaks = sig.step_peaks_of(filtered.where(F.col("filtered").isNotNull()))
-    return sig.gait_metrics_of(rates, peaks)
+    prep = prepare_lines(raw)
+    return sig.gait_metrics_of(prep.rates, sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull())))
 
 
-def run(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def run(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every line file landed in ``source``; return the current gait metrics."""
     log_path, metrics, rejected = f"{state}/lines", f"{state}/gait_metrics", f"{state}/rejected"
 

@@ -250,3 +250,12 @@ def test_one_endless_cluster_is_thinned_over_many_chunks(spark, shape):
     candidates = spark.createDataFrame(rows, "recording_id long, idx long, height double, distance long")
     found = sorted(r.idx for r in sig.thinned(candidates, 2500).collect())
     assert found == greedy_peaks([r[1:3] for r in rows], 6)
+
+
+def test_samples_are_sorted_in_the_shuffle_that_drops_copies(spark):
+    samples = _recording(spark, 1, range(40), 50.0)
+    twice = samples.unionAll(samples)
+    indexed = sig.indexed_samples(twice, repeated=True)
+    assert sorted((r.line_no, r.idx) for r in indexed.collect()) == [(i + 1, i) for i in range(40)]
+    # The samples are read back from where they were stored, and moved no more.
+    assert "Exchange hashpartitioning" not in indexed._jdf.queryExecution().executedPlan().toString()
