@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.intervals import label_at, winning_segments
-from tessera.operators.ordering import dense_index_within
 from tessera.operators.sampling import exact_split
 from tessera.operators.signal import CHUNK_ROWS
+from tessera.session import stored
 
 UNKNOWN = "unknown"
 SIGNALS = [("x", "acc_x"), ("y", "acc_y"), ("z", "acc_z"), ("m", "magnitude"), ("f", "filtered")]
@@ -41,21 +41,31 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
     0, step, 2*step, ... while start < N - W.  Row pos belongs to windows
     k = max(0, ceil((pos - W + 1) / step)) .. floor(pos / step), limited to the
     last valid window.
+
+    Rows are numbered within blocks of CHUNK_ROWS line numbers, so that one long
+    recording spreads over many tasks, and go on from the rows of earlier blocks.
     """
+    block = F.floor(F.col("line_no") / F.lit(CHUNK_ROWS))
     known = labelled.where((F.col("activity") != UNKNOWN) & F.col("filtered").isNotNull())
-    numbered = dense_index_within(known, ["recording_id"], ["line_no"], name="pos")
-    sizes = numbered.groupBy("recording_id").agg(F.count(F.lit(1)).alias("_n"))
-    params = (
+    known = stored(known.withColumn("_block", block), "labelled")
+    counts = known.groupBy("recording_id", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    of_recording = Window.partitionBy("recording_id")
+    sizes = counts.select(
+        "recording_id",
+        "_block",
+        (F.sum("_rows").over(of_recording.orderBy("_block")) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(of_recording).alias("_n"),
+    )
+    blocks = (
         rates.select("recording_id", F.floor("fs").cast("long").alias("_w"))
         .join(sizes, "recording_id")
         .withColumn("_step", F.floor(F.col("_w") / 2).cast("long"))
         .where((F.col("_step") >= 1) & (F.col("_n") - F.col("_w") > 0))
         .withColumn("_kmax", F.floor((F.col("_n") - F.col("_w") - 1) / F.col("_step")).cast("long"))
     )
-    # dealt anew by block of positions, so that one long recording spreads over many tasks
-    rows = numbered.join(params, "recording_id").repartition(
-        F.col("recording_id"), F.floor(F.col("pos") / F.lit(CHUNK_ROWS))
-    )
+    in_order = Window.partitionBy("recording_id", "_block").orderBy("line_no")
+    numbered = known.withColumn("_nth", F.row_number().over(in_order))
+    rows = numbered.join(stored(blocks, "blocks"), ["recording_id", "_block"]).withColumn("pos", F.col("_before") + F.col("_nth") - 1)
     lo = F.greatest(
         F.lit(0), F.ceil((F.col("pos") - F.col("_w") + 1) / F.col("_step"))
     ).cast("long")
