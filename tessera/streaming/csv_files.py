@@ -24,7 +24,7 @@ def run(
     source: str,
     state: str,
     name_column: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest every CSV file landed in ``source``; return the ingested table.
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tessera.streaming import accel_lines
+from tessera.streaming import accel_lines, csv_files
 
 
 def _lines(spark, rid, n, fs, seed):
@@ -87,3 +87,12 @@ def test_ingest_of_files_without_a_valid_line(spark, tmp_path):
     lines = spark.createDataFrame([("a.csv", 1, "column_0"), ("a.csv", 2, "x,y")], "file_name string, line_no long, line string")
     added = integer_csv.ingest_lines(spark, lines, str(tmp_path / "table"), str(tmp_path / "rejected"), "r1")
     assert added.count() == 0
+
+
+def test_many_small_files_are_one_batch(spark, tmp_path):
+    landing, state = tmp_path / "landing", tmp_path / "state"
+    landing.mkdir()
+    for n in range(12):
+        (landing / f"f{n}.csv").write_text(f"a,b,c,d,e\n{n},1,2,3,4\n")
+    assert csv_files.run(spark, str(landing), str(state)).count() == 12
+    assert [p.name for p in (state / "table").glob("batch=*")] == ["batch=0"]
