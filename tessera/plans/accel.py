@@ -87,7 +87,7 @@ def ingest_samples(raw: DataFrame, output: str) -> DataFrame:
     recording and line, and the other lines with a reason to ``rejected``; return the
     clean samples as written."""
     spark = raw.sparkSession
-    classified = checkpointed(src.classify(raw))
+    classified = stored(src.classify(raw), "classified")
     src.rejected_of(classified).write.mode("overwrite").parquet(f"{output}/rejected")
     clean = src.clean_of(classified)
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import stored
 from tessera.sources.accel import AXES
 
 #: Separators a file can have.
@@ -24,7 +25,7 @@ def csv_records(lines: DataFrame) -> DataFrame:
     """
     odd = (F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))) % 2
     marked = lines.withColumn("_odd", odd)
-    split_files = marked.where("_odd = 1").select("file_name").distinct()
+    split_files = stored(marked.where("_odd = 1").select("file_name").distinct(), "split-files")
     whole = lines.join(split_files, "file_name", "left_anti")
     in_order = Window.partitionBy("file_name").orderBy("line_no")
     earlier = F.coalesce(F.sum("_odd").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -58,6 +59,7 @@ def recording_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
         cells = F.when(here, parsed) if cells is None else cells.when(here, parsed)
     parsed = records.select("file_name", "recording_id", "record_no", cells.alias("cells"))
     wide = parsed.where((F.col("record_no") == 1) & F.col("cells.extra").isNotNull()).select("file_name", F.lit(True).alias("_wide"))
+    wide = stored(wide, "wide-files")
     extra = F.when(F.col("_wide"), F.coalesce("cells.extra", F.lit("")))
     return (
         parsed.where("record_no > 1")

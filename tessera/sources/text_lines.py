@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed
+from tessera.session import stored
 
 #: For text readers: other characters that some tools take for line ends are part of a line.
 LINE_OPTIONS = {"lineSep": "\n"}
@@ -33,7 +33,7 @@ def numbered_lines(scanned: DataFrame) -> DataFrame:
 
     The lines are stored once, as a second scan might cut the files elsewhere.
     """
-    placed = checkpointed(scanned.withColumn("_at", F.monotonically_increasing_id()))
+    placed = stored(scanned.withColumn("_at", F.monotonically_increasing_id()), "lines")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (
         placed.groupBy("file_name", "block")
@@ -41,7 +41,7 @@ def numbered_lines(scanned: DataFrame) -> DataFrame:
         .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
     )
     number = F.col("_before") + F.col("_at") - F.col("_first") + 1
-    return placed.join(blocks, ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
+    return placed.join(stored(blocks, "blocks"), ["file_name", "block"]).select("file_name", number.alias("line_no"), "line")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
