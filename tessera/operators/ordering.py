@@ -53,6 +53,8 @@ def dense_row_number(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_offset"),
     )
+    # Stored, as the rows are counted once and numbered whenever they are read.
+    offsets = stored(offsets, "offsets")
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         tagged.join(F.broadcast(offsets), "_pid")

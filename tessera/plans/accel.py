@@ -39,11 +39,16 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "accel_samples")
 
 
+def _numbered(raw: DataFrame, *without: str) -> tuple[DataFrame, DataFrame]:
+    """Clean samples of raw lines with positions, and the rates of their recordings."""
+    indexed = sig.indexed_samples(src.repeated_samples(raw).drop(*without), repeated=True)
+    return indexed, stored(sig.sampling_rates_indexed(indexed), "rates")
+
+
 def prepare_lines(raw: DataFrame) -> Prepared:
-    """Clean, number and filter raw lines.  The filtered samples have no axes, only the magnitude."""
-    indexed = sig.indexed_samples(src.repeated_samples(raw), repeated=True)
-    rates = stored(sig.sampling_rates_indexed(indexed), "rates")
-    return Prepared(indexed, rates, sig.lowpass(indexed.drop(*src.AXES[1:]), rates))
+    """Clean, number and filter raw lines.  The samples have no axes, only the magnitude."""
+    indexed, rates = _numbered(raw, *src.AXES[1:])
+    return Prepared(indexed, rates, sig.lowpass(indexed, rates))
 
 
 def prepare(spark: SparkSession, data_dir: str) -> Prepared:
@@ -69,9 +74,9 @@ def prepare_labelled(spark: SparkSession, data_dir: str, times: bool = False) ->
 
     Samples are labelled before they are filtered, so that they are filtered once.
     """
-    prep = prepare(spark, data_dir)
-    labelled = _labels(spark, data_dir, prep.samples.drop("magnitude")).withColumn("magnitude", magnitude(*src.AXES[1:]))
-    return Prepared(labelled, prep.rates, sig.lowpass(labelled if times else labelled.drop("time_s"), prep.rates))
+    indexed, rates = _numbered(_raw(spark, data_dir), "magnitude")
+    labelled = _labels(spark, data_dir, indexed).withColumn("magnitude", magnitude(*src.AXES[1:]))
+    return Prepared(labelled, rates, sig.lowpass(labelled if times else labelled.drop("time_s"), rates))
 
 
 def _windows(spark: SparkSession, data_dir: str) -> DataFrame:

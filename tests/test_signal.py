@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.filters import Lowpass, lowpass_response
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
+from tessera.plans.accel import prepare_lines
 
 
 def test_response_follows_from_the_butterworth_coefficients():
@@ -259,3 +260,14 @@ def test_samples_are_sorted_in_the_shuffle_that_drops_copies(spark):
     assert sorted((r.line_no, r.idx) for r in indexed.collect()) == [(i + 1, i) for i in range(40)]
     # The samples are read back from where they were stored, and moved no more.
     assert "Exchange hashpartitioning" not in indexed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_samples_are_prepared_without_their_axes(spark):
+    """Filtering and peaks need none, so none are sorted and stored."""
+    raw = spark.createDataFrame(
+        [(1, i, str(i / 50), "0", "3", "4", None) for i in range(3)],
+        "recording_id long, line_no long, time_s string, acc_x string, acc_y string, acc_z string, extra string",
+    )
+    samples = prepare_lines(raw).samples
+    assert set(samples.columns) == {"recording_id", "line_no", "time_s", "magnitude", "idx"}
+    assert [r.magnitude for r in samples.collect()] == [5.0] * 3
