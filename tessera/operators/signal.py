@@ -9,10 +9,10 @@ whole series:
 
 * filtering hands the filter's state, a few numbers, from chunk to chunk, so no
   sample is copied at any sampling rate;
-* peak candidates need only one neighbouring sample per side: runs strictly
-  inside a chunk are tested there, and runs touching a chunk end are joined
-  with their continuations in the neighbouring chunks on a small table of run
-  pieces before they are tested;
+* peak candidates are found where the filtered samples lie, without moving them:
+  runs strictly inside a stretch of samples are tested there, and runs touching
+  its ends are joined with their continuations in the neighbouring stretches on a
+  small table of run pieces before they are tested;
 * peak thinning goes from the highest peak down, but only peaks within the
   minimum distance of one another interact.  A chunk settles all peaks that do
   not hang on ones out of its sight, and repeats this with what its neighbours
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -151,18 +152,6 @@ def _filter_chunk(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
     return pdf.assign(filtered=filtered).drop(columns="chunk")
 
 
-def with_halo_chunks(rows: DataFrame, halo_col: str, n_col: str, chunk_rows: int) -> DataFrame:
-    """Repeat each row into every chunk of ``chunk_rows`` positions whose
-    [start - halo, end + halo) covers it; adds ``chunk`` and ``chunk_rows``."""
-    size = F.lit(chunk_rows)
-    last = F.floor((F.col(n_col) - 1) / size)
-    lo = F.greatest(F.lit(0), F.floor((F.col("idx") - F.col(halo_col)) / size))
-    hi = F.least(last, F.floor((F.col("idx") + F.col(halo_col)) / size))
-    return rows.withColumn("chunk", F.explode(F.sequence(lo.cast("long"), hi.cast("long")))).withColumn(
-        "chunk_rows", size.cast("long")
-    )
-
-
 def _by_chunk(rows: DataFrame) -> DataFrame:
     """Deal rows by (recording, chunk).
 
@@ -219,85 +208,57 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
 
 # --- step peaks ---------------------------------------------------------------------
 
-PIECE_SCHEMA = T.StructType(
-    [
-        T.StructField("recording_id", T.LongType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("start", T.LongType()),
-        T.StructField("end", T.LongType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("left_value", T.DoubleType()),
-        T.StructField("right_value", T.DoubleType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("time_s", T.DoubleType()),
-    ]
+_RUNS = (
+    "recording_id long, start long, end long, value double, left_value double, right_value double, "
+    "whole boolean, line_no long, time_s double, fs double, samples long, total double"
 )
 
 
-def _runs_of_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Runs of equal values of one chunk, seen with one neighbouring sample per side.
+def _runs(batches: Iterator[pd.DataFrame], chunk_rows: int) -> Iterator[pd.DataFrame]:
+    """Runs of equal values that are, or may be, higher than both neighbouring runs.
 
-    Runs strictly inside the chunk are complete: the ones higher than both
-    neighbouring runs and at least the recording mean come out as candidates
-    (kind 'peak', placed at the middle sample).  The runs that touch either end
-    of the chunk may continue into the next chunk; they come out as pieces
-    (kind 'piece', clipped to the chunk) to be joined across chunks.
+    Each batch is cut into stretches of successive samples.  Runs strictly inside a
+    stretch are ``whole``; only the peaks among them come out, placed at the middle
+    sample.  The first and the last run of a stretch may go on in another one and
+    always come out, without the neighbouring values that lie there.  The first one
+    also has the number and the sum of the stretch's ``samples``.
     """
-    pdf = pdf.sort_values("idx")
-    chunk = int(pdf["chunk"].iat[0])
-    size = int(pdf["chunk_rows"].iat[0])
-    mean = float(pdf["mean_filtered"].iat[0])
-    rec = int(pdf["recording_id"].iat[0])
-    idx = pdf["idx"].to_numpy(dtype="int64")
-    x = pdf["filtered"].to_numpy(dtype="float64")
-    lo, hi = chunk * size, chunk * size + size - 1
-    m = len(x)
-    starts = np.flatnonzero(np.r_[True, x[1:] != x[:-1]])
-    ends = np.r_[starts[1:] - 1, m - 1]
-    first, last = idx[starts], idx[ends]
-    inside = (first > lo) & (last < hi) & (first > idx[0]) & (last < idx[-1])
-    vals = x[starts]
-    left = np.r_[np.nan, vals[:-1]]
-    right = np.r_[vals[1:], np.nan]
-    peak = inside & (vals > left) & (vals > right) & (vals >= mean)
-    mid = (starts[peak] + ends[peak]) // 2
-    n_peaks = int(peak.sum())
-    out = {
-        "recording_id": np.full(n_peaks, rec, dtype="int64"),
-        "kind": np.full(n_peaks, "peak", dtype=object),
-        "start": idx[mid],
-        "end": idx[mid],
-        "value": vals[peak],
-        "left_value": left[peak],
-        "right_value": right[peak],
-        "line_no": pdf["line_no"].to_numpy(dtype="int64")[mid],
-        "time_s": pdf["time_s"].to_numpy(dtype="float64")[mid],
-    }
-    frames = [pd.DataFrame(out)]
-    edge = np.flatnonzero(~inside & (last >= lo) & (first <= hi))
-    if len(edge):
-        p_start = np.maximum(first[edge], lo)
-        p_end = np.minimum(last[edge], hi)
-        pos_start = starts[edge] + (p_start - first[edge])
-        pos_end = starts[edge] + (p_end - first[edge])
-        before = np.where(pos_start > 0, x[np.maximum(pos_start - 1, 0)], np.nan)
-        after = np.where(pos_end < m - 1, x[np.minimum(pos_end + 1, m - 1)], np.nan)
-        frames.append(
-            pd.DataFrame(
-                {
-                    "recording_id": np.full(len(edge), rec, dtype="int64"),
-                    "kind": np.full(len(edge), "piece", dtype=object),
-                    "start": p_start,
-                    "end": p_end,
-                    "value": vals[edge],
-                    "left_value": before,
-                    "right_value": after,
-                    "line_no": np.full(len(edge), -1, dtype="int64"),
-                    "time_s": np.full(len(edge), np.nan),
-                }
-            )
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["recording_id", "idx"])
+        recording, idx, x = (pdf[c].to_numpy() for c in ("recording_id", "idx", "filtered"))
+        chunk = idx // chunk_rows
+        breaks = np.r_[True, (recording[1:] != recording[:-1]) | (idx[1:] != idx[:-1] + 1) | (chunk[1:] != chunk[:-1])]
+        starts = np.flatnonzero(breaks | np.r_[True, x[1:] != x[:-1]])
+        ends = np.r_[starts[1:], len(x)] - 1
+        first, last = breaks[starts], np.r_[breaks[starts[1:]], True]
+        value = x[starts]
+        left = np.where(first, np.nan, np.r_[np.nan, value[:-1]])
+        right = np.where(last, np.nan, np.r_[value[1:], np.nan])
+        whole = ~first & ~last
+        middle = np.where(whole, (starts + ends) // 2, starts)
+        samples, total = np.zeros(len(starts), dtype="int64"), np.zeros(len(starts))
+        stretches = np.flatnonzero(breaks)
+        samples[first] = np.diff(np.r_[stretches, len(x)])
+        total[first] = np.add.reduceat(x, stretches)
+        runs = pd.DataFrame(
+            {
+                "recording_id": recording[starts],
+                "start": np.where(whole, idx[middle], idx[starts]),
+                "end": np.where(whole, idx[middle], idx[ends]),
+                "value": value,
+                "left_value": left,
+                "right_value": right,
+                "whole": whole,
+                "line_no": pdf["line_no"].to_numpy()[middle],
+                "time_s": pdf["time_s"].to_numpy()[middle],
+                "fs": pdf["fs"].to_numpy()[starts],
+                "samples": samples,
+                "total": total,
+            }
         )
-    return pd.concat(frames, ignore_index=True)
+        yield runs[~whole | ((value > left) & (value > right))]
 
 
 #: What thinning has decided about a candidate.
@@ -357,16 +318,19 @@ def peak_distance(fs_col: str = "fs"):
 
 
 def _stitched_runs(pieces: DataFrame) -> DataFrame:
-    """Join run pieces of neighbouring chunks into whole runs.
+    """Join run pieces of neighbouring stretches into whole runs.
 
-    There are at most two pieces per chunk, so the per-recording window here runs
-    over a table about chunk-size times smaller than the samples."""
+    There are at most two pieces per stretch, so the per-recording window here runs
+    over a table thousands of times smaller than the samples."""
     order = Window.partitionBy("recording_id").orderBy("start")
     joins_previous = (F.lag("end").over(order) + 1 == F.col("start")) & (
         F.lag("value").over(order) == F.col("value")
     )
-    numbered = pieces.withColumn(
-        "_new", F.when(F.coalesce(joins_previous, F.lit(False)), 0).otherwise(1)
+    numbered = pieces.select(
+        *("recording_id", "start", "end", "value"),
+        F.coalesce("left_value", F.lag("value").over(order)).alias("left_value"),
+        F.coalesce("right_value", F.lead("value").over(order)).alias("right_value"),
+        F.when(F.coalesce(joins_previous, F.lit(False)), 0).otherwise(1).alias("_new"),
     ).withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy("recording_id", "_run").agg(
         F.min("start").alias("start"),
@@ -377,57 +341,54 @@ def _stitched_runs(pieces: DataFrame) -> DataFrame:
     )
 
 
-def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS, places: DataFrame | None = None) -> DataFrame:
     """Kept step peaks of every recording's filtered magnitude.
 
     ``filtered`` holds rows with ``recording_id, line_no, idx, time_s, fs,
-    filtered`` (``filtered`` not NULL; ``idx`` dense per recording).  Peaks are
-    local maxima (flat runs placed at their middle, runs touching a series end
-    excluded) at or above the recording's mean, thinned greedily from the
-    highest so that no two kept peaks are closer than ceil(fs / 3) samples.
-    Flat runs of any length are exact: runs that cross chunk ends are joined
-    from their pieces before they are tested.
+    filtered`` (``filtered`` not NULL; ``idx`` dense per recording).  Any order of
+    rows is right, but successive samples should mostly lie together, as
+    :func:`lowpass` leaves them.  Peaks are local maxima (flat runs placed at their
+    middle, runs touching a series end excluded) at or above the recording's mean,
+    thinned greedily from the highest so that no two kept peaks are closer than
+    ceil(fs / 3) samples.  Flat runs of any length are exact: runs that cross the
+    ends of stretches are joined from their pieces before they are tested.
+
+    The middle of such a run is looked up in ``places``, the samples with
+    ``recording_id, idx, line_no, time_s``, so that nothing is filtered twice.
     """
-    # Stored, as the samples are read for the means, for the runs and for the places of long runs.
-    filtered = stored(filtered.select("recording_id", "idx", "line_no", "time_s", "fs", "filtered"), "filtered")
-    stats = filtered.groupBy("recording_id").agg(
-        F.avg("filtered").alias("mean_filtered"),
-        F.count(F.lit(1)).alias("n_series"),
+    places = filtered if places is None else places
+    columns = filtered.select("recording_id", "idx", "line_no", "time_s", "fs", "filtered")
+    found = stored(columns.mapInPandas(functools.partial(_runs, chunk_rows=chunk_rows), _RUNS), "runs")
+    pieces = found.where(~F.col("whole"))
+    stats = pieces.groupBy("recording_id").agg(
+        (F.sum("total") / F.sum("samples")).alias("mean_filtered"),
+        F.sum("samples").alias("n_series"),
         F.first("fs").alias("fs"),
     )
-    stats = stored(stats.withColumn("distance", peak_distance()), "series")
-    rows = filtered.select("recording_id", "idx", "line_no", "time_s", "filtered").join(
-        stats.select("recording_id", "mean_filtered", "n_series").withColumn("_halo", F.lit(1)),
-        "recording_id",
-    )
-    chunked = with_halo_chunks(rows, "_halo", "n_series", chunk_rows).drop("_halo")
-    found = checkpointed(
-        _by_chunk(chunked).groupBy("recording_id", "chunk").applyInPandas(_runs_of_chunk, PIECE_SCHEMA)
-    )
-    local = found.where(F.col("kind") == "peak").select(
-        "recording_id", F.col("start").alias("idx"), "line_no", "time_s", F.col("value").alias("height")
-    )
-    runs = _stitched_runs(found.where(F.col("kind") == "piece")).join(
-        stats.select("recording_id", "mean_filtered", "n_series"), "recording_id"
+    stats = stored(stats.withColumn("distance", peak_distance()), "series").drop("fs")
+    high = F.col("value") >= F.col("mean_filtered")
+    local = found.where("whole").join(stats, "recording_id").where(high).select(
+        "recording_id", F.col("start").alias("idx"), "line_no", "time_s", F.col("value").alias("height"), "distance"
     )
-    long_peaks = runs.where(
+    joined = _stitched_runs(pieces).join(stats, "recording_id").where(
         (F.col("start") > 0)
         & (F.col("end") < F.col("n_series") - 1)
         & (F.col("left_value") < F.col("value"))
         & (F.col("right_value") < F.col("value"))
-        & (F.col("value") >= F.col("mean_filtered"))
-    ).select(
-        "recording_id",
-        F.floor((F.col("start") + F.col("end")) / 2).cast("long").alias("idx"),
-        F.col("value").alias("height"),
-    )
-    located = long_peaks.join(
-        filtered.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"]
+        & high
     )
-    candidates = local.unionByName(located.select(*local.columns)).join(
-        stats.select("recording_id", "distance"), "recording_id"
+    # Few, and stored, so that the planner sends them to the samples and not the other way round.
+    crossing = stored(
+        joined.select(
+            "recording_id",
+            F.floor((F.col("start") + F.col("end")) / 2).cast("long").alias("idx"),
+            F.col("value").alias("height"),
+            "distance",
+        ),
+        "crossing-runs",
     )
-    kept = thinned(candidates, chunk_rows)
+    located = crossing.join(places.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"])
+    kept = thinned(local.unionByName(located), chunk_rows)
     return kept.select("recording_id", "line_no", "idx", "time_s", "height")
 
 

@@ -55,13 +55,14 @@ def prepare(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare_lines(_raw(spark, data_dir))
 
 
-def _peaks(prep: Prepared) -> DataFrame:
-    return sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull()))
+def peaks_of(prep: Prepared) -> DataFrame:
+    """Step peaks of prepared samples."""
+    return sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull()), places=prep.samples)
 
 
 def _peaks_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Step peaks, and the activity at each of them."""
-    peaks = _peaks(prepare(spark, data_dir))
+    peaks = peaks_of(prepare(spark, data_dir))
     return peaks, _labels(spark, data_dir, peaks.select("recording_id", "line_no", "time_s"))
 
 
@@ -133,13 +134,13 @@ def lowpass_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def step_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Step peaks of every recording's filtered magnitude."""
-    return _peaks(prepare(spark, data_dir))
+    return peaks_of(prepare(spark, data_dir))
 
 
 def gait_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per recording: rate, step peaks, cadence and step lengths; written as a table."""
     prep = prepare(spark, data_dir)
-    metrics = sig.gait_metrics_of(prep.rates, _peaks(prep))
+    metrics = sig.gait_metrics_of(prep.rates, peaks_of(prep))
     path = output or fresh_dir(spark, "gait_metrics")
     metrics.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import activity as act
-from tessera.operators import signal as sig
 from tessera.operators.metrics import accuracy
 from tessera.operators.sampling import exact_split
-from tessera.plans.accel import prepare, prepare_labelled
+from tessera.plans.accel import peaks_of, prepare, prepare_labelled
 from tessera.session import checkpointed, read_table, stored
 
 TEST_SHARE = 0.3
@@ -49,8 +48,8 @@ def activity_timeline(spark: SparkSession, data_dir: str, num_trees: int = 100)
 def activity_bouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken bout of an activity with its duration, samples, steps and cadence."""
     prep = prepare(spark, data_dir)
-    peaks = sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull()))
-    return act.bouts_of(act.label_samples_of(prep.samples, read_table(spark, data_dir, "activity_intervals")), peaks)
+    samples = prep.samples.select("recording_id", "idx", "time_s")
+    return act.bouts_of(act.label_samples_of(samples, read_table(spark, data_dir, "activity_intervals")), peaks_of(prep))
 
 
 def split_by_subject(windows: DataFrame, share: float = TEST_SHARE, seed: int = 42) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators import signal as sig
-from tessera.plans.accel import prepare_lines
+from tessera.plans.accel import peaks_of, prepare_lines
 from tessera.session import checkpointed
 from tessera.sources import accel as src
 from tessera.streaming.engine import (
@@ -68,7 +68,7 @@ STORED_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("bucket", T.
 def gait_from_lines(raw: DataFrame) -> DataFrame:
     """Gait metrics of every recording in ``raw`` (raw lines)."""
     prep = prepare_lines(raw)
-    return sig.gait_metrics_of(prep.rates, sig.step_peaks_of(prep.filtered.where(F.col("filtered").isNotNull())))
+    return sig.gait_metrics_of(prep.rates, peaks_of(prep))
 
 
 def run(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None) -> DataFrame:

@@ -271,3 +271,19 @@ def test_samples_are_prepared_without_their_axes(spark):
     samples = prepare_lines(raw).samples
     assert set(samples.columns) == {"recording_id", "line_no", "time_s", "magnitude", "idx"}
     assert [r.magnitude for r in samples.collect()] == [5.0] * 3
+
+
+def test_filtered_samples_are_neither_stored_nor_moved_to_find_peaks(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(sig, "stored", lambda df, label, store=sig.stored: kept.append(df.columns) or store(df, label))
+    series = [0.0, 1.0, 3.0, 3.0, 3.0, 1.0, 0.0, 2.0, 0.0]
+    rows = [(r, i, i + 1, i / 3, 3.0, v) for r in (1, 2) for i, v in enumerate(series)]
+    filtered = spark.createDataFrame(
+        rows, "recording_id long, idx long, line_no long, time_s double, fs double, filtered double"
+    )
+    expected = [(r, i, i + 1, h) for r in (1, 2) for i, h in ((3, 3.0), (7, 2.0))]
+    # In order, and with every row beside ones of other places.
+    for dealt in (filtered, filtered.repartition(5, "idx")):
+        found = sig.step_peaks_of(dealt, chunk_rows=4)
+        assert sorted((p.recording_id, p.idx, p.line_no, p.height) for p in found.collect()) == expected
+    assert kept and not any("filtered" in columns for columns in kept)
