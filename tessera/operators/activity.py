@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators.intervals import label_at, winning_segments
 from tessera.operators.sampling import exact_split
-from tessera.operators.signal import CHUNK_ROWS
+from tessera.operators.signal import AXES, CHUNK_ROWS
+from tessera.operators.tables import magnitude
 from tessera.session import stored
 
 UNKNOWN = "unknown"
@@ -92,7 +93,10 @@ def block_rows(labelled: DataFrame) -> DataFrame:
 
 def window_stats(windowed: DataFrame, *more: Column) -> DataFrame:
     """Per window: mean, sample std, min, max and sample variance of five signals, and
-    the most frequent label (ties to the alphabetically first), with ``more`` aggregates."""
+    the most frequent label (ties to the alphabetically first), with ``more`` aggregates.
+    The ``magnitude`` is taken from the axes where it is not given."""
+    if "magnitude" not in windowed.columns:
+        windowed = windowed.withColumn("magnitude", magnitude(*AXES))
     aggs = [*more]
     for prefix, col in SIGNALS:
         aggs += [

@@ -33,11 +33,13 @@ from pyspark.sql import types as T
 
 from tessera.functions.filters import Lowpass
 from tessera.operators.ordering import dense_index_within
+from tessera.operators.tables import magnitude
 from tessera.session import checkpointed, stored
 
 CHUNK_ROWS = 1 << 15
 FILTER_ORDER = 4
 CUTOFF_HZ = 2.0
+AXES = ["acc_x", "acc_y", "acc_z"]
 
 
 # --- sampling rate ----------------------------------------------------------------
@@ -139,6 +141,14 @@ def _chunk_states(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _magnitude_of(pdf: pd.DataFrame) -> np.ndarray:
+    """The magnitude, from the axes where it is not given."""
+    if "magnitude" in pdf:
+        return pdf["magnitude"].to_numpy()
+    x, y, z = (pdf[c].to_numpy() for c in AXES)
+    return np.sqrt(x * x + y * y + z * z)
+
+
 def _filter_chunk(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
     """Filter one chunk; recordings of a single one have no ``states``."""
     if pdf.empty:
@@ -148,7 +158,7 @@ def _filter_chunk(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
         None if states.empty or states[c].iat[0] is None else np.array(states[c].iat[0]).view(np.complex128)
         for c in ("before", "after")
     )
-    filtered = _filter(pdf["fs"].iat[0]).zero_phase(pdf["magnitude"].to_numpy(), before, after)
+    filtered = _filter(pdf["fs"].iat[0]).zero_phase(_magnitude_of(pdf), before, after)
     return pdf.assign(filtered=filtered).drop(columns="chunk")
 
 
@@ -175,21 +185,23 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
     ``samples`` are clean samples with ``idx``, and all their columns are kept;
     ``rates`` comes from :func:`sampling_rates` and adds ``fs`` and ``n_samples``.
     Recordings of 15 samples or fewer pass unchanged; recordings without a rate
-    above 4 Hz get NULL.  Chunks hold ``chunk_rows`` samples, the last one of a
+    above 4 Hz get NULL.  Samples without a ``magnitude`` have the three axes, which
+    are less to move than four columns.  Chunks hold ``chunk_rows`` samples, the last one of a
     recording up to twice as many.
     """
     pad = 3 * (FILTER_ORDER + 1)
     rows = samples.join(rates.select("recording_id", "n_samples", "fs"), "recording_id")
     has_rate = F.coalesce(F.col("fs") > 2 * CUTOFF_HZ, F.lit(False))
+    value = F.col("magnitude") if "magnitude" in samples.columns else magnitude(*AXES)
     unchanged = rows.where(~has_rate | (F.col("n_samples") <= pad)).withColumn(
-        "filtered", F.when(has_rate, F.col("magnitude"))
+        "filtered", F.when(has_rate, value)
     )
     size = max(chunk_rows, pad + 1)
     last = F.greatest(F.lit(0), F.floor(F.col("n_samples") / size) - 1)
     chunk = F.least(F.floor(F.col("idx") / size), last).cast("long")
     chunked = rows.where(has_rate & (F.col("n_samples") > pad)).withColumn("chunk", chunk)
     long_ones = chunked.where(F.col("n_samples") >= 2 * size)
-    ends = _by_chunk(long_ones.select("recording_id", "chunk", "idx", "magnitude", "fs", "n_samples"))
+    ends = _by_chunk(long_ones.select("recording_id", "chunk", "idx", value.alias("magnitude"), "fs", "n_samples"))
     states = (
         ends.groupBy("recording_id", "chunk")
         .applyInPandas(_chunk_ends, _ENDS)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
-from tessera.operators.tables import magnitude
 from tessera.session import checkpointed, fresh_dir, read_table, stored
 from tessera.sources import accel as src
 from tessera.sources.recording_files import recording_lines
@@ -71,12 +70,12 @@ def _labels(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
 
 
 def prepare_labelled(spark: SparkSession, data_dir: str, times: bool = False) -> Prepared:
-    """As :func:`prepare`, with the axes and ``activity`` of every sample, and ``time_s`` only with ``times``.
+    """As :func:`prepare`, but samples have the axes and ``activity``, no magnitude, and ``time_s`` only with ``times``.
 
     Samples are labelled before they are filtered, so that they are filtered once.
     """
     indexed, rates = _numbered(_raw(spark, data_dir), "magnitude")
-    labelled = _labels(spark, data_dir, indexed).withColumn("magnitude", magnitude(*src.AXES[1:]))
+    labelled = _labels(spark, data_dir, indexed)
     return Prepared(labelled, rates, sig.lowpass(labelled if times else labelled.drop("time_s"), rates))
 
 

@@ -287,3 +287,14 @@ def test_filtered_samples_are_neither_stored_nor_moved_to_find_peaks(spark, monk
         found = sig.step_peaks_of(dealt, chunk_rows=4)
         assert sorted((p.recording_id, p.idx, p.line_no, p.height) for p in found.collect()) == expected
     assert kept and not any("filtered" in columns for columns in kept)
+
+
+def test_the_magnitude_is_taken_from_the_axes(spark):
+    samples = _recording(spark, 1, _walk(400, 50.0, 3), 50.0).withColumn("idx", F.col("line_no") - 1)
+    samples = samples.withColumn("acc_x", F.lit(1.5)).withColumn("magnitude", F.sqrt(F.lit(2.25) + F.col("acc_z") * F.col("acc_z")))
+    rates = spark.createDataFrame([(1, 400, 50.0)], "recording_id long, n_samples long, fs double")
+    given, taken = (
+        [r.filtered for r in sig.lowpass(rows, rates, chunk_rows=90).orderBy("idx").collect()]
+        for rows in (samples, samples.drop("magnitude"))
+    )
+    assert given == taken
