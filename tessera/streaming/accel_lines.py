@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import signal as sig
 from tessera.plans.accel import peaks_of, prepare_lines
-from tessera.session import checkpointed
+from tessera.session import checkpointed, stored
 from tessera.sources import accel as src
 from tessera.streaming.engine import (
     drain,
@@ -81,9 +81,9 @@ def run(spark: SparkSession, source: str, state: str, files_per_batch: int | Non
             src.rejected_lines(batch).withColumn("batch", F.lit(int(epoch))), rejected, ["batch"]
         )
         touched = log_batch(batch.withColumn("bucket", hash_bucket("recording_id", BUCKETS)), log_path, epoch)
-        recordings = read_log(session, log_path, LINE_SCHEMA).where(F.col("batch") == int(epoch)).select(
-            "recording_id"
-        ).distinct()
+        logged = read_log(session, log_path, LINE_SCHEMA).where(F.col("batch") == int(epoch))
+        # A row for each recording; stored, so that the planner need not shuffle the lines to find theirs.
+        recordings = stored(logged.select("recording_id").distinct(), "touched-recordings")
         lines = read_touched(session, log_path, LINE_SCHEMA, touched).drop("bucket").join(
             recordings, "recording_id", "left_semi"
         )

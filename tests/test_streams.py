@@ -43,6 +43,8 @@ def test_gait_stream_keeps_untouched_recordings(spark, tmp_path):
     a.write.parquet(f"{landing}/wave-1")
     first = accel_lines.run(spark, f"{landing}/*", state, files_per_batch=100)
     assert sorted(r.recording_id for r in first.collect()) == [1]
+    logged = list((tmp_path / "state" / "lines").rglob("*.parquet"))
+    assert logged and all(f.name.endswith(".zstd.parquet") for f in logged)  # every line is kept, so in little space
     b.write.parquet(f"{landing}/wave-2")
     second = accel_lines.run(spark, f"{landing}/*", state, files_per_batch=100)
     expected = accel_lines.gait_from_lines(a.unionByName(b))
