@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import stored
+from tessera.session import handy, stored
 
 
 def _default_partitions(df: DataFrame) -> int:
@@ -75,13 +75,13 @@ def dense_index_within(
 
     One global numbering over ``by + order_by`` followed by subtracting each
     group's first number, so a group with a third of the rows still spreads
-    over many tasks.  The first numbers are stored: where the groups are few, the
-    planner sends them to all tasks and moves no row.
+    over many tasks.  The first numbers are stored: where the groups are few, they
+    are sent to all tasks and no row is moved.
     """
     numbered = dense_row_number(df, [*by, *order_by], name="_g", partitions=partitions, repeated=repeated)
     firsts = stored(numbered.groupBy(*by).agg(F.min("_g").alias("_first")), "first-numbers")
     return (
-        numbered.join(firsts, list(by))
+        numbered.join(handy(firsts), list(by))
         .withColumn(name, F.col("_g") - F.col("_first"))
         .drop("_g", "_first")
     )

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from tessera.functions.filters import Lowpass
 from tessera.operators.ordering import dense_index_within
 from tessera.operators.tables import magnitude
-from tessera.session import checkpointed, stored
+from tessera.session import checkpointed, handy, stored
 
 CHUNK_ROWS = 1 << 15
 FILTER_ORDER = 4
@@ -377,7 +377,7 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS, places: Dat
         F.sum("samples").alias("n_series"),
         F.first("fs").alias("fs"),
     )
-    stats = stored(stats.withColumn("distance", peak_distance()), "series").drop("fs")
+    stats = handy(stored(stats.withColumn("distance", peak_distance()).drop("fs"), "series"))
     high = F.col("value") >= F.col("mean_filtered")
     local = found.where("whole").join(stats, "recording_id").where(high).select(
         "recording_id", F.col("start").alias("idx"), "line_no", "time_s", F.col("value").alias("height"), "distance"
@@ -390,7 +390,7 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS, places: Dat
         & high
     )
     # Few, and stored, so that the planner sends them to the samples and not the other way round.
-    crossing = stored(
+    crossing = handy(stored(
         joined.select(
             "recording_id",
             F.floor((F.col("start") + F.col("end")) / 2).cast("long").alias("idx"),
@@ -398,7 +398,7 @@ def step_peaks_of(filtered: DataFrame, chunk_rows: int = CHUNK_ROWS, places: Dat
             "distance",
         ),
         "crossing-runs",
-    )
+    ))
     located = crossing.join(places.select("recording_id", "idx", "line_no", "time_s"), ["recording_id", "idx"])
     kept = thinned(local.unionByName(located), chunk_rows)
     return kept.select("recording_id", "line_no", "idx", "time_s", "height")
