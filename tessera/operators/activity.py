@@ -16,7 +16,7 @@ from tessera.operators.intervals import label_at, winning_segments
 from tessera.operators.sampling import exact_split
 from tessera.operators.signal import AXES, CHUNK_ROWS
 from tessera.operators.tables import magnitude
-from tessera.session import stored
+from tessera.session import handy, stored
 
 UNKNOWN = "unknown"
 SIGNALS = [("x", "acc_x"), ("y", "acc_y"), ("z", "acc_z"), ("m", "magnitude"), ("f", "filtered")]
@@ -66,7 +66,7 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("recording_id", "_block").orderBy("line_no")
     numbered = known.withColumn("_nth", F.row_number().over(in_order))
-    rows = numbered.join(stored(blocks, "blocks"), ["recording_id", "_block"]).withColumn("pos", F.col("_before") + F.col("_nth") - 1)
+    rows = numbered.join(handy(stored(blocks, "blocks")), ["recording_id", "_block"]).withColumn("pos", F.col("_before") + F.col("_nth") - 1)
     lo = F.greatest(
         F.lit(0), F.ceil((F.col("pos") - F.col("_w") + 1) / F.col("_step"))
     ).cast("long")

@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ordering import dense_index_within
+from tessera.session import handy, stored
 
 #: Interval ends that are swept in one go.
 BLOCK_ENDS = 1 << 13
 #: Samples and segments meet within buckets of this many seconds.
 BUCKET_SECONDS = 60.0
+#: Segments of a bucket that are looked through for each of its rows.
+FEW_SEGMENTS = 8
 #: More than the binary digits of any number of blocks.
 _LEVELS = 48
 
@@ -141,32 +144,48 @@ def _bucket(t: str) -> Column:
 def label_at(times: DataFrame, segments: DataFrame, name: str, otherwise: str) -> DataFrame:
     """Add the label of the segment that holds each row's ``time_s``.
 
-    ``segments`` must not overlap within a recording.  Rows and segments are
-    sorted together within time buckets; each bucket also gets the last segment
-    that began before it.
+    ``segments`` must not overlap within a recording.  Rows and segments meet within
+    time buckets; each bucket also gets the last segment that began before it.  The
+    few segments of a bucket are looked through for each row, so that rows stay where
+    they are.  Only in buckets with more than ``FEW_SEGMENTS`` are rows and segments
+    sorted together.  ``times`` is read more than once.
     """
     rows = times.withColumn("_bucket", _bucket("time_s"))
+    key = ["recording_id", "_bucket"]
     own = segments.select(
-        "recording_id", _bucket("start_s").alias("_bucket"), F.col("start_s").alias("time_s"),
-        F.struct("start_s", "end_s", "label").alias("_segment"),
+        "recording_id", _bucket("start_s").alias("_bucket"), F.struct("start_s", "end_s", "label").alias("_segment")
     )
-    buckets = (
-        rows.select("recording_id", "_bucket", F.lit(None).cast(own.schema["_segment"].dataType).alias("_segment"))
-        .distinct()
-        .unionByName(own.drop("time_s"))
-        .groupBy("recording_id", "_bucket")
-        .agg(F.max("_segment").alias("_segment"))
+    in_bucket = Window.partitionBy(*key).orderBy("_segment")
+    begun = own.withColumn("_nth", F.row_number().over(in_bucket)).groupBy(*key).agg(
+        F.max("_segment").alias("_last"),
+        (F.max("_nth") > FEW_SEGMENTS).alias("_many"),
+        F.collect_list(F.when(F.col("_nth") <= FEW_SEGMENTS, F.col("_segment"))).alias("_begun"),
     )
+    buckets = rows.select(*key).distinct().join(begun, key, "full")
     before = Window.partitionBy("recording_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = buckets.select(
-        "recording_id", "_bucket", F.lit(float("-inf")).alias("time_s"), F.last("_segment", True).over(before).alias("_segment")
-    ).where("_segment IS NOT NULL")
-    marked = rows.withColumn("_is_row", F.lit(True)).unionByName(
-        own.unionByName(carried), allowMissingColumns=True
+    carried = F.array(F.last("_last", True).over(before))
+    held = buckets.select(
+        *key,
+        F.coalesce("_many", F.lit(False)).alias("_many"),
+        F.array_compact(F.when(F.col("_begun").isNull() | F.col("_many"), carried).otherwise(F.concat(carried, "_begun"))).alias("_segments"),
     )
+    held = stored(held.where(F.col("_many") | (F.size("_segments") > 0)), "bucket-segments")
+
+    def label(last: Column) -> Column:
+        holds = last["end_s"].isNull() | (F.col("time_s") < last["end_s"])
+        return F.coalesce(F.when(holds, last["label"]), F.lit(otherwise)).alias(name)
+
+    seen = rows.join(handy(held), key, "left")
+    last = F.array_max(F.filter("_segments", lambda s: s["start_s"] <= F.col("time_s")))
+    found = seen.where(~F.coalesce("_many", F.lit(False))).withColumn("_last", last).select(*times.columns, label(F.col("_last")))
+    crowded = held.where("_many")
+    if crowded.isEmpty():
+        return found
+    marks = own.join(crowded.select(*key), key).withColumn("time_s", F.col("_segment.start_s")).unionByName(
+        crowded.select(*key, F.explode("_segments").alias("_segment"), F.lit(float("-inf")).alias("time_s"))
+    )
+    marked = rows.join(crowded.select(*key), key).withColumn("_is_row", F.lit(True)).unionByName(marks, allowMissingColumns=True)
     # Segments come before the rows of the same time, as they hold their start.
-    so_far = Window.partitionBy("recording_id", "_bucket").orderBy("time_s", F.col("_is_row").asc_nulls_first())
+    so_far = Window.partitionBy(*key).orderBy("time_s", F.col("_is_row").asc_nulls_first())
     last = F.last("_segment", True).over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    held = F.col("_last.end_s").isNull() | (F.col("time_s") < F.col("_last.end_s"))
-    label = F.coalesce(F.when(held, F.col("_last.label")), F.lit(otherwise))
-    return marked.withColumn("_last", last).where("_is_row").select(*times.columns, label.alias(name))
+    return found.unionByName(marked.withColumn("_last", last).where("_is_row").select(*times.columns, label(F.col("_last"))))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import utc_date
 from tessera.operators import activity as act
 from tessera.operators import signal as sig
-from tessera.session import checkpointed, fresh_dir, read_table, stored
+from tessera.session import checkpointed, fresh_dir, handy, read_table, stored
 from tessera.sources import accel as src
 from tessera.sources.recording_files import recording_lines
 
@@ -41,7 +41,7 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered(raw: DataFrame, *without: str) -> tuple[DataFrame, DataFrame]:
     """Clean samples of raw lines with positions, and the rates of their recordings."""
     indexed = sig.indexed_samples(src.repeated_samples(raw).drop(*without), repeated=True)
-    return indexed, stored(sig.sampling_rates_indexed(indexed), "rates")
+    return indexed, handy(stored(sig.sampling_rates_indexed(indexed), "rates"))
 
 
 def prepare_lines(raw: DataFrame) -> Prepared:
@@ -148,7 +148,7 @@ def gait_metrics(spark: SparkSession, data_dir: str, output: str | None = None)
 def label_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean sample with the activity of the interval covering it, or 'unknown'."""
     clean = src.clean_samples(_raw(spark, data_dir)).select("recording_id", "line_no", "time_s")
-    return _labels(spark, data_dir, clean)
+    return _labels(spark, data_dir, stored(clean, "clean"))
 
 
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,27 @@ def test_every_sample_gets_the_label_of_its_time(spark):
     assert label_samples_of(spark.createDataFrame(samples, found.drop("activity").schema), spark.createDataFrame([], INTERVALS)).where(
         "activity = 'unknown'"
     ).count() == len(samples)
+
+
+def test_samples_stay_where_they_are_while_they_are_labelled(spark):
+    rows = [(i, 1, 10.0 * i, 10.0 * i + 5, "walking", 0) for i in range(40)]
+    samples = spark.range(0, 4000, 1, 4).selectExpr("1L AS recording_id", "id AS line_no", "id / 10D AS time_s")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = label_samples_of(samples, spark.createDataFrame(rows, INTERVALS))
+        assert found.where("activity = 'walking'").count() == 2000
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_crowded_buckets_are_labelled_like_others(spark):
+    # 600 short intervals in the first minute, one long one before and after them
+    rows = [(i, 1, i / 10, i / 10 + 0.05, "walking", 1) for i in range(600)] + [(900, 1, -100.0, 200.0, "standing", 0)]
+    samples = [(1, i, i / 40 - 120) for i in range(14_000)]
+    found = label_samples_of(
+        spark.createDataFrame(samples, "recording_id long, line_no long, time_s double"), spark.createDataFrame(rows, INTERVALS)
+    )
+    assert {r.line_no: r.activity for r in found.collect()} == {s[1]: best_label(rows, 1, s[2]) for s in samples}
