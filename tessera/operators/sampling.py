@@ -70,26 +70,26 @@ def exact_split(
         )
     buckets = rows.groupBy(strat, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     running = Window.partitionBy(strat).orderBy("_b")
-    buckets = (
+    # One row per stratum: the first bucket that does not fit the quota whole, if any.
+    cuts = (
         buckets.join(quota, strat)
         .withColumn("_before", F.sum("_bn").over(running) - F.col("_bn"))
-        .withColumn(
-            "_decided",
-            F.when(F.col("_before") + F.col("_bn") <= F.col("_quota"), F.lit("test"))
-            .when(F.col("_before") >= F.col("_quota"), F.lit("train")),
-        )
-        .select(strat, "_b", "_before", "_quota", "_decided")
+        .withColumn("_over", F.when(F.col("_before") + F.col("_bn") > F.col("_quota"), F.col("_b")))
+        .groupBy(strat)
+        .agg(F.min("_over").alias("_cut"), (F.first("_quota") - F.min_by("_before", "_over")).alias("_left"))
     )
-    tagged = rows.join(buckets, [strat, "_b"])
-    decided = tagged.where(F.col("_decided").isNotNull()).withColumn(name, F.col("_decided"))
-    cut = tagged.where(F.col("_decided").isNull())
+    tagged = rows.join(F.broadcast(cuts), strat)
+    in_cut = F.coalesce(F.col("_b") == F.col("_cut"), F.lit(False))
+    below = F.col("_cut").isNull() | (F.col("_b") < F.col("_cut"))
+    decided = tagged.where(~in_cut).withColumn(name, F.when(below, F.lit("test")).otherwise(F.lit("train")))
+    cut = tagged.where(in_cut)
     rank = F.row_number().over(
         Window.partitionBy(strat, "_b").orderBy("_h", *[F.col(c) for c in id_cols])
     )
     cut = cut.withColumn(
         name,
-        F.when(rank <= F.col("_quota") - F.col("_before"), F.lit("test")).otherwise(F.lit("train")),
+        F.when(rank <= F.col("_left"), F.lit("test")).otherwise(F.lit("train")),
     )
     out = decided.unionByName(cut)
-    drop = ["_h", "_b", "_before", "_quota", "_decided"] + ([] if stratum else ["_all"])
+    drop = ["_h", "_b", "_cut", "_left"] + ([] if stratum else ["_all"])
     return out.drop(*drop)

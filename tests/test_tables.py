@@ -118,3 +118,24 @@ def test_ingest_appends_per_run_and_restarts_once(spark, tmp_path):
     assert spark.read.parquet(table).count() == 4
     reasons = [r.reason for r in spark.read.parquet(rejected).where("run = 'run2'").collect()]
     assert reasons == ["missing value"]
+
+
+def test_split_moves_no_whole_rows(spark):
+    df = spark.range(0, 5000, 1, 4).selectExpr("id", "id % 3 AS label", "repeat('x', 50) AS text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_split(df, ["id"], 0.3, 42, stratum="label")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # Only the rows of the bucket that holds the cut are ranked.
+    decided = plan.split("Window [row_number")[0]
+    assert "SortMergeJoin" not in decided.split("BroadcastExchange")[0]
+
+
+def test_split_takes_none_or_all(spark):
+    df = spark.range(0, 300).selectExpr("id", "id % 3 AS label")
+    for share, expected in ((0.0, {"train"}), (1.0, {"test"})):
+        for stratum in (None, "label"):
+            found = exact_split(df, ["id"], share, 1, stratum=stratum)
+            assert found.count() == 300 and {r.split for r in found.select("split").distinct().collect()} == expected
