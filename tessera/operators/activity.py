@@ -43,18 +43,21 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
     k = max(0, ceil((pos - W + 1) / step)) .. floor(pos / step), limited to the
     last valid window.
 
-    Rows are numbered within blocks of CHUNK_ROWS line numbers, so that one long
-    recording spreads over many tasks, and go on from the rows of earlier blocks.
+    Rows are numbered within chunks, so that one long recording spreads over many
+    tasks, and go on from the rows of earlier chunks.  Where :func:`tessera.operators.signal.lowpass`
+    has ``counted`` the labelled samples, they stay where they are.  ``labelled`` is read more than once.
     """
-    block = F.floor(F.col("line_no") / F.lit(CHUNK_ROWS))
     known = labelled.where((F.col("activity") != UNKNOWN) & F.col("filtered").isNotNull())
-    known = stored(known.withColumn("_block", block), "labelled")
-    counts = known.groupBy("recording_id", "_block").agg(F.count(F.lit(1)).alias("_rows"))
+    if "nth" not in labelled.columns:
+        known = known.withColumn("chunk", F.floor(F.col("line_no") / F.lit(CHUNK_ROWS)))
+        in_order = Window.partitionBy("recording_id", "chunk").orderBy("line_no")
+        known = known.withColumn("nth", F.row_number().over(in_order))
+    counts = known.groupBy("recording_id", "chunk").agg(F.count(F.lit(1)).alias("_rows"))
     of_recording = Window.partitionBy("recording_id")
     sizes = counts.select(
         "recording_id",
-        "_block",
-        (F.sum("_rows").over(of_recording.orderBy("_block")) - F.col("_rows")).alias("_before"),
+        "chunk",
+        (F.sum("_rows").over(of_recording.orderBy("chunk")) - F.col("_rows")).alias("_before"),
         F.sum("_rows").over(of_recording).alias("_n"),
     )
     blocks = (
@@ -64,9 +67,7 @@ def window_rows(labelled: DataFrame, rates: DataFrame) -> DataFrame:
         .where((F.col("_step") >= 1) & (F.col("_n") - F.col("_w") > 0))
         .withColumn("_kmax", F.floor((F.col("_n") - F.col("_w") - 1) / F.col("_step")).cast("long"))
     )
-    in_order = Window.partitionBy("recording_id", "_block").orderBy("line_no")
-    numbered = known.withColumn("_nth", F.row_number().over(in_order))
-    rows = numbered.join(handy(stored(blocks, "blocks")), ["recording_id", "_block"]).withColumn("pos", F.col("_before") + F.col("_nth") - 1)
+    rows = known.join(handy(stored(blocks, "blocks")), ["recording_id", "chunk"]).withColumn("pos", F.col("_before") + F.col("nth") - 1)
     lo = F.greatest(
         F.lit(0), F.ceil((F.col("pos") - F.col("_w") + 1) / F.col("_step"))
     ).cast("long")
@@ -94,21 +95,27 @@ def block_rows(labelled: DataFrame) -> DataFrame:
 def window_stats(windowed: DataFrame, *more: Column) -> DataFrame:
     """Per window: mean, sample std, min, max and sample variance of five signals, and
     the most frequent label (ties to the alphabetically first), with ``more`` aggregates.
-    The ``magnitude`` is taken from the axes where it is not given."""
+    The ``magnitude`` is taken from the axes where it is not given.
+
+    Labels are counted apart from the statistics: both then fit hash tables with a row
+    for each window, where one aggregation of both would sort all samples.
+    ``windowed`` is read twice.
+    """
     if "magnitude" not in windowed.columns:
         windowed = windowed.withColumn("magnitude", magnitude(*AXES))
     aggs = [*more]
     for prefix, col in SIGNALS:
         aggs += [
             F.avg(col).alias(f"{prefix}_mean"),
-            F.stddev_samp(col).alias(f"{prefix}_std"),
+            F.sqrt(F.var_samp(col)).alias(f"{prefix}_std"),
             F.min(col).alias(f"{prefix}_min"),
             F.max(col).alias(f"{prefix}_max"),
             F.var_samp(col).alias(f"{prefix}_var"),
         ]
-    return windowed.groupBy("recording_id", "window_start").agg(
-        *aggs, F.mode("activity", deterministic=True).alias("label")
-    )
+    window = ["recording_id", "window_start"]
+    counts = windowed.groupBy(*window, "activity").agg(F.count(F.lit(1)).alias("_n"))
+    labels = counts.groupBy(*window).agg(F.min(F.struct(-F.col("_n"), "activity"))["activity"].alias("label"))
+    return windowed.groupBy(*window).agg(*aggs).join(labels, window)
 
 
 def split_windows(windows: DataFrame, share: float = 0.3, seed: int = 42) -> DataFrame:
@@ -161,7 +168,10 @@ def classification_report_of(scored: DataFrame, label: str = "label", prediction
 
 def fit_forest(windows: DataFrame, num_trees: int = 100, seed: int = 42) -> PipelineModel:
     """A random forest that adds ``predicted``, the label it gives to a window's statistics."""
-    data = windows.na.fill(0.0, subset=FEATURE_COLUMNS)
+    # Every part of the windows sends statistics of all tree nodes, however few windows it
+    # has, so there are no more parts than tasks that run at a time.
+    parts = windows.sparkSession.sparkContext.defaultParallelism
+    data = windows.na.fill(0.0, subset=FEATURE_COLUMNS).coalesce(parts)
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="keep").fit(data)
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="_features", handleInvalid="keep")
     forest = RandomForestClassifier(

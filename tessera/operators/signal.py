@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +38,8 @@ from tessera.session import checkpointed, handy, stored
 
 CHUNK_ROWS = 1 << 15
 FILTER_ORDER = 4
+#: Recordings of no more samples are too short to filter.
+SHORT = 3 * (FILTER_ORDER + 1)
 CUTOFF_HZ = 2.0
 AXES = ["acc_x", "acc_y", "acc_z"]
 
@@ -150,16 +152,18 @@ def _magnitude_of(pdf: pd.DataFrame) -> np.ndarray:
 
 
 def _filter_chunk(pdf: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-    """Filter one chunk; recordings of a single one have no ``states``."""
+    """Filter one chunk; recordings of a single one have no ``states``, and short ones stay as they are."""
     if pdf.empty:
-        return pdf.assign(filtered=0.0).drop(columns="chunk")
+        return pdf.assign(filtered=0.0)
+    if pdf["n_samples"].iat[0] <= SHORT:
+        return pdf.assign(filtered=_magnitude_of(pdf))
     pdf = pdf.sort_values("idx")
     before, after = (
         None if states.empty or states[c].iat[0] is None else np.array(states[c].iat[0]).view(np.complex128)
         for c in ("before", "after")
     )
     filtered = _filter(pdf["fs"].iat[0]).zero_phase(_magnitude_of(pdf), before, after)
-    return pdf.assign(filtered=filtered).drop(columns="chunk")
+    return pdf.assign(filtered=filtered)
 
 
 def _by_chunk(rows: DataFrame) -> DataFrame:
@@ -179,7 +183,9 @@ def indexed_samples(samples: DataFrame, repeated: bool = False) -> DataFrame:
     return dense_index_within(samples, ["recording_id"], ["line_no"], name="idx", repeated=repeated)
 
 
-def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def lowpass(
+    samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS, counted: Column | None = None
+) -> DataFrame:
     """Add ``filtered``: zero-phase 4th-order Butterworth low-pass (2 Hz) of the magnitude.
 
     ``samples`` are clean samples with ``idx``, and all their columns are kept;
@@ -188,18 +194,19 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
     above 4 Hz get NULL.  Samples without a ``magnitude`` have the three axes, which
     are less to move than four columns.  Chunks hold ``chunk_rows`` samples, the last one of a
     recording up to twice as many.
+
+    With ``counted``, a condition, filtered samples also have their ``chunk`` and, as
+    ``nth``, how many samples up to them in the chunk meet it.  They are counted
+    where they are filtered, so that numbering them later moves no sample again.
     """
-    pad = 3 * (FILTER_ORDER + 1)
     rows = samples.join(rates.select("recording_id", "n_samples", "fs"), "recording_id")
     has_rate = F.coalesce(F.col("fs") > 2 * CUTOFF_HZ, F.lit(False))
     value = F.col("magnitude") if "magnitude" in samples.columns else magnitude(*AXES)
-    unchanged = rows.where(~has_rate | (F.col("n_samples") <= pad)).withColumn(
-        "filtered", F.when(has_rate, value)
-    )
-    size = max(chunk_rows, pad + 1)
+    unrated = rows.where(~has_rate).withColumn("filtered", F.lit(None).cast("double"))
+    size = max(chunk_rows, SHORT + 1)
     last = F.greatest(F.lit(0), F.floor(F.col("n_samples") / size) - 1)
     chunk = F.least(F.floor(F.col("idx") / size), last).cast("long")
-    chunked = rows.where(has_rate & (F.col("n_samples") > pad)).withColumn("chunk", chunk)
+    chunked = rows.where(has_rate).withColumn("chunk", chunk)
     long_ones = chunked.where(F.col("n_samples") >= 2 * size)
     ends = _by_chunk(long_ones.select("recording_id", "chunk", "idx", value.alias("magnitude"), "fs", "n_samples"))
     states = (
@@ -208,14 +215,18 @@ def lowpass(samples: DataFrame, rates: DataFrame, chunk_rows: int = CHUNK_ROWS)
         .groupBy("recording_id")
         .applyInPandas(_chunk_states, _STATES)
     )
-    schema = T.StructType([*rows.schema.fields, T.StructField("filtered", T.DoubleType())])
+    dealt = _by_chunk(chunked)
+    if counted is not None:
+        so_far = Window.partitionBy("recording_id", "chunk").orderBy("idx").rowsBetween(Window.unboundedPreceding, 0)
+        dealt = dealt.withColumn("nth", F.count_if(counted).over(so_far))
     filtered = (
-        _by_chunk(chunked)
-        .groupBy("recording_id", "chunk")
+        dealt.groupBy("recording_id", "chunk")
         .cogroup(states.groupBy("recording_id", "chunk"))
-        .applyInPandas(_filter_chunk, schema)
+        .applyInPandas(_filter_chunk, T.StructType([*dealt.schema.fields, T.StructField("filtered", T.DoubleType())]))
     )
-    return unchanged.unionByName(filtered)
+    if counted is None:
+        return unrated.unionByName(filtered.drop("chunk"))
+    return unrated.unionByName(filtered, allowMissingColumns=True)
 
 
 # --- step peaks ---------------------------------------------------------------------

@@ -72,16 +72,20 @@ def _labels(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
 def prepare_labelled(spark: SparkSession, data_dir: str, times: bool = False) -> Prepared:
     """As :func:`prepare`, but samples have the axes and ``activity``, no magnitude, and ``time_s`` only with ``times``.
 
-    Samples are labelled before they are filtered, so that they are filtered once.
+    Samples are labelled before they are filtered, so that they are filtered once, and
+    the labelled ones are counted for :func:`tessera.operators.activity.window_rows`.
     """
     indexed, rates = _numbered(_raw(spark, data_dir), "magnitude")
     labelled = _labels(spark, data_dir, indexed)
-    return Prepared(labelled, rates, sig.lowpass(labelled if times else labelled.drop("time_s"), rates))
+    samples = labelled if times else labelled.drop("time_s")
+    return Prepared(labelled, rates, sig.lowpass(samples, rates, counted=F.col("activity") != act.UNKNOWN))
 
 
-def _windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics and label of every window of labelled samples."""
     prep = prepare_labelled(spark, data_dir)
-    return act.window_stats(act.window_rows(prep.filtered.drop("idx", "fs", "n_samples"), prep.rates))
+    known = prep.filtered.where(F.col("activity") != act.UNKNOWN).drop("line_no", "idx", "fs", "n_samples")
+    return act.window_stats(act.window_rows(stored(known, "labelled"), prep.rates))
 
 
 # --- jobs over a folder of tables -------------------------------------------------
@@ -163,23 +167,23 @@ def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of five signals over overlapping one-second windows of labelled samples."""
-    return _windows(spark, data_dir).select("recording_id", "window_start", *act.FEATURE_COLUMNS)
+    return labelled_windows(spark, data_dir).select("recording_id", "window_start", *act.FEATURE_COLUMNS)
 
 
 def window_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent activity of each window."""
-    return _windows(spark, data_dir).select("recording_id", "window_start", "label")
+    return labelled_windows(spark, data_dir).select("recording_id", "window_start", "label")
 
 
 def stratified_window_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 70/30 split of all labelled windows keeping each label's share."""
-    windows = _windows(spark, data_dir).select("recording_id", "window_start", "label")
+    windows = labelled_windows(spark, data_dir).select("recording_id", "window_start", "label")
     return act.split_windows(windows).select("recording_id", "window_start", "label", "split")
 
 
 def activity_recognition(spark: SparkSession, data_dir: str, num_trees: int = 100) -> DataFrame:
     """Forest classifier of activity on labelled windows; per-class report on held-out windows."""
-    split = checkpointed(act.split_windows(_windows(spark, data_dir)))
+    split = checkpointed(act.split_windows(stored(labelled_windows(spark, data_dir), "windows")))
     scored = act.forest_classify(split, num_trees=num_trees)
     return act.classification_report_of(scored)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.operators import activity as act
 from tessera.operators.metrics import accuracy
 from tessera.operators.sampling import exact_split
-from tessera.plans.accel import peaks_of, prepare, prepare_labelled
+from tessera.plans.accel import labelled_windows, peaks_of, prepare, prepare_labelled
 from tessera.session import checkpointed, read_table, stored
 
 TEST_SHARE = 0.3
@@ -72,12 +72,11 @@ def activity_unseen_subjects(spark: SparkSession, data_dir: str, num_trees: int
     help to recognise them; the row 'subjects' tests on other people than it learns
     from.  The gap between the two shows how far a reported accuracy holds for new users.
     """
-    prep = prepare_labelled(spark, data_dir)
     known = read_table(spark, data_dir, "recordings").dropDuplicates(["recording_id"]).select("recording_id", "subject_code")
     # An unregistered recording is a subject of its own.
     subject = F.struct("subject_code", F.when(F.col("subject_code").isNull(), F.col("recording_id")).alias("recording_id"))
     windows = checkpointed(
-        act.window_stats(act.window_rows(prep.filtered.drop("idx", "fs", "n_samples"), prep.rates))
+        labelled_windows(spark, data_dir)
         .join(known, "recording_id", "left")
         .withColumn("subject", subject.cast("string"))
         .drop("subject_code")

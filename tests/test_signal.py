@@ -298,3 +298,31 @@ def test_the_magnitude_is_taken_from_the_axes(spark):
         for rows in (samples, samples.drop("magnitude"))
     )
     assert given == taken
+
+
+def test_windows_of_samples_counted_while_filtered(spark):
+    """Samples counted by the filter get the windows that numbering them afterwards gives, and don't move again."""
+    samples = _recording(spark, 1, _walk(400, 10.0, 5), 10.0).withColumn("idx", F.col("line_no") - 1)
+    samples = samples.withColumn("activity", F.expr("CASE WHEN idx % 7 = 3 THEN 'unknown' WHEN idx < 150 THEN 'walking' ELSE 'running' END"))
+    rates = spark.createDataFrame([(1, 400, 10.0)], "recording_id long, n_samples long, fs double")
+    counted = sig.lowpass(samples, rates, chunk_rows=90, counted=F.col("activity") != "unknown").localCheckpoint()
+    rows = act.window_rows(counted, rates)
+    key = ["window_start", "line_no"]
+    found = [tuple(r) for r in rows.select(*key).orderBy(*key).collect()]
+    after = act.window_rows(counted.drop("nth", "chunk"), rates)
+    assert found and found == [tuple(r) for r in after.select(*key).orderBy(*key).collect()]
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_forest_learns_from_few_parts(spark, monkeypatch):
+    """Each part sends the statistics of all tree nodes, so their number must not grow with the windows."""
+    windows = spark.range(400).select(
+        F.when(F.col("id") % 2 == 0, "walking").otherwise("running").alias("label"),
+        *((F.col("id") % 2).cast("double").alias(c) for c in act.FEATURE_COLUMNS),
+    )
+    parts, fit = [], act.RandomForestClassifier._fit
+    monkeypatch.setattr(
+        act.RandomForestClassifier, "_fit", lambda forest, data: parts.append(data.rdd.getNumPartitions()) or fit(forest, data)
+    )
+    act.fit_forest(windows.repartition(150), num_trees=2)
+    assert parts and max(parts) <= spark.sparkContext.defaultParallelism
