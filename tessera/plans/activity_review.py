@@ -28,7 +28,7 @@ def activity_timeline(spark: SparkSession, data_dir: str, num_trees: int = 100)
     prep = prepare_labelled(spark, data_dir, times=True)
     # Both the windows and the blocks are cut from the filtered samples.
     filtered = stored(prep.filtered, "filtered")
-    windows = checkpointed(act.window_stats(act.window_rows(filtered.drop("idx", "fs", "n_samples"), prep.rates)))
+    windows = checkpointed(act.window_stats(act.window_rows(filtered.drop("time_s", "idx", "fs", "n_samples"), prep.rates)))
     ends = F.min_by("time_s", "idx").alias("start_s"), F.max_by("time_s", "idx").alias("end_s")
     blocks = act.window_stats(act.block_rows(filtered), *ends)
     if windows.isEmpty():
